@@ -323,7 +323,7 @@ def top_authors_by_repo(current: DataFrame, k: int = 3) -> DataFrame:
 
 
 def sample_issues_for_review(current: DataFrame, fraction: float = 0.05,
-                             seed: int = 42) -> DataFrame:
+                             seed: int = 7) -> DataFrame:
     """A repeatable Bernoulli sample of open issues.
 
     Each row is kept when a seeded hash of its id falls below ``fraction``, so

@@ -40,12 +40,12 @@ def test_sample_is_repeatable_and_sized(spark, data_root):
     cur = rr.current_from_dir(spark, d)
     open_rows = cur.where(F.col("state") == "open")
     per_repo = {r.repository_url: r["count"] for r in open_rows.groupBy("repository_url").count().collect()}
-    sample = rr.sample_issues_for_review(cur, 0.05, 42)
+    sample = rr.sample_issues_for_review(cur, 0.05, 7)
     assert sample.join(open_rows.select("id"), "id", "left_anti").count() == 0
     got = {r.repository_url: r["count"] for r in sample.groupBy("repository_url").count().collect()}
     f = 0.05
     for repo, n in per_repo.items():
         k = got.get(repo, 0)
         assert abs(k - n * f) <= 3 * math.sqrt(n * f * (1 - f)) + 1
-    other = {r.id for r in rr.sample_issues_for_review(cur, 0.05, 7).collect()}
+    other = {r.id for r in rr.sample_issues_for_review(cur, 0.05, 11).collect()}
     assert other != a
