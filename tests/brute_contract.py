@@ -121,3 +121,68 @@ def page_violations(body):
         else:
             out.update((pos, p, r) for p, r in record_violations(rec, ISSUE, None))
     return out
+
+
+def _iso_text(t):
+    m = ISO.match(t.strip())
+    date, hm, sec, frac, tz = m.groups()
+    out = f"{date}T{hm or '00:00'}:{sec or '00'}"
+    if frac and set(frac) != {"0"}:
+        out += "." + frac[:6].ljust(6, "0")
+    if tz in ("Z", "z") or (tz and re.match(r"^[+-]00:?(00)?$", tz)):
+        out += "Z"
+    elif tz:
+        digits = tz.replace(":", "")
+        out += f"{digits[:3]}:{digits[3:5] or '00'}"
+    return out
+
+
+def _epoch_text(v):
+    from datetime import timedelta
+    secs = v / 1000.0 if abs(v) > 2e10 else v
+    micros = round(secs * 1_000_000)
+    dt = datetime(1970, 1, 1) + timedelta(microseconds=micros)
+    out = dt.strftime("%Y-%m-%dT%H:%M:%S")
+    if micros % 1_000_000:
+        out += f".{micros % 1_000_000:06d}"
+    return out + "Z"
+
+
+def conform_value(v, kind):
+    if v is None:
+        return None
+    if kind == STRING:
+        return v if isinstance(v, str) else None
+    if kind == LONG:
+        if isinstance(v, bool):
+            return int(v)
+        if isinstance(v, (int, float)):
+            return int(v)
+        return int(v.strip())
+    if kind == BOOLEAN:
+        if isinstance(v, bool):
+            return v
+        if isinstance(v, (int, float)):
+            return v != 0
+        return v.strip().lower() in TRUE
+    if kind == DATETIME:
+        if isinstance(v, (int, float)):
+            return _epoch_text(v)
+        return _iso_text(v)
+    return v  # untyped JSON, compared as parsed values
+
+
+def conform_record(obj, record):
+    if not isinstance(obj, dict):
+        return None
+    out = {}
+    for f in record.fields:
+        val = obj.get(f.key)
+        if not f.is_record:
+            out[f.name] = conform_value(val, f.kind)
+        elif f.is_list:
+            out[f.name] = None if not isinstance(val, list) else [
+                conform_record(e, f.kind) for e in val]
+        else:
+            out[f.name] = conform_record(val, f.kind)
+    return out
