@@ -24,13 +24,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from snapline.contract import ISSUE_FIELDS, raw_schema
 from snapline.functions.http import MAX_RETRIES, is_rate_limited, retry_after_is_number
 from snapline.operators.conform import conform, structs_as_json
 from snapline.operators.sinks import table_exists
-from snapline.operators.validate import is_invalid, with_violations
+from snapline.operators.validate import with_violations
 from snapline.session import apply_required_conf, work_dir
 from snapline.sources.pages import page_records
 from snapline.sources.responses import DEFAULT_PAGE_CAP, fetch_issue_pages, page_states
@@ -68,24 +68,32 @@ def finished_runs(responses: DataFrame, cap: int, final: bool) -> DataFrame:
 def land_finished(spark: SparkSession, buffer_root: str, ledger_root: str, raw_root: str,
                   batch_id: int, touched: DataFrame | None = None, final: bool = False,
                   cap: int = DEFAULT_PAGE_CAP) -> None:
-    """Land the finished, valid runs among ``touched`` (all buffered runs when None)."""
+    """Land the finished, valid runs among ``touched`` (all buffered runs when None).
+
+    The settled runs (one small row per run) are written to the ledger first
+    and read back, so the landing step reuses them instead of recomputing
+    the paging rules; records are parsed and validated once, in the write.
+    """
     buffered = spark.read.parquet(buffer_root).drop("_batch")
     if touched is not None:
         buffered = buffered.join(touched, "run_id", "left_semi")
-    ledger = _read_or_empty(spark, ledger_root, "run_id long, _batch long")
-    buffered = buffered.join(ledger.select("run_id"), "run_id", "left_anti")
-    done = finished_runs(buffered, cap, final)
+    ledger = _read_or_empty(spark, ledger_root, "run_id long, run_day date, failed boolean, "
+                                                "_batch long")
+    buffered = buffered.join(ledger.where(F.col("_batch") != batch_id).select("run_id"),
+                             "run_id", "left_anti")
+    write_batch(finished_runs(buffered, cap, final), ledger_root, batch_id)
+    done = _read_or_empty(spark, ledger_root, "run_id long, run_day date, failed boolean, "
+                                              "_batch long").where(F.col("_batch") == batch_id)
     ok_runs = done.where(~F.col("failed")).select("run_id", "run_day")
     responses = buffered.join(ok_runs.select("run_id"), "run_id", "left_semi")
     records = with_violations(page_records(fetch_issue_pages(responses, cap)))
-    invalid = records.where(is_invalid()).select("run_id").distinct()
-    clean = records.join(invalid, "run_id", "left_anti")
+    # Runs with any invalid record land nothing; the window keeps it to one pass.
+    bad_run = F.max(F.size("_violations")).over(Window.partitionBy("run_id")) > 0
+    clean = records.withColumn("_bad_run", bad_run).where(~F.col("_bad_run"))
     rows = (conform(clean).join(ok_runs, "run_id")
             .select("run_id", "page", "pos", *ISSUE_FIELDS,
                     F.date_format("run_day", "yyyy-MM-dd").alias("ingestion_date")))
-    if not rows.isEmpty():
-        write_batch(rows, raw_root, batch_id, extra_partitions=("ingestion_date",))
-    write_batch(done.select("run_id"), ledger_root, batch_id)
+    write_batch(rows, raw_root, batch_id, extra_partitions=("ingestion_date",))
 
 
 def start_land_responses(spark: SparkSession, source: str, raw_root: str, state_root: str,
@@ -115,18 +123,24 @@ def flush(spark: SparkSession, raw_root: str, state_root: str,
                       FLUSH_BATCH, None, final=True, cap=cap)
 
 
+def landed_schema():
+    """Landed rows: run, page and position, the declared fields, then the partitions."""
+    from pyspark.sql import types as T
+    fields = [T.StructField("run_id", T.LongType()), T.StructField("page", T.IntegerType()),
+              T.StructField("pos", T.IntegerType())]
+    fields += [f for f in raw_schema().fields]
+    fields.append(T.StructField("_batch", T.LongType()))
+    return T.StructType(fields)
+
+
 def read_landed(spark: SparkSession, raw_root: str) -> DataFrame:
     """Landed records keyed by run, page and position; nested fields as JSON text."""
-    if not table_exists(spark, raw_root):
-        empty = spark.createDataFrame([], raw_schema())
-        return structs_as_json(empty.select(
-            F.lit(None).cast("long").alias("run_id"), F.lit(None).cast("int").alias("page"),
-            F.lit(None).cast("int").alias("pos"), *ISSUE_FIELDS,
-            F.to_date("ingestion_date").alias("ingestion_date")))
-    df = spark.read.parquet(raw_root)
+    if table_exists(spark, raw_root):
+        df = spark.read.schema(landed_schema()).parquet(raw_root)
+    else:
+        df = spark.createDataFrame([], landed_schema())
     return structs_as_json(df.select("run_id", "page", "pos", *ISSUE_FIELDS,
-                                     F.to_date(F.col("ingestion_date").cast("string"))
-                                     .alias("ingestion_date")))
+                                     F.to_date("ingestion_date").alias("ingestion_date")))
 
 
 def run_stream_land_responses(spark: SparkSession, data_dir: str) -> DataFrame:
