@@ -38,9 +38,24 @@ def raw_date(col: str = "ingestion_date"):
     return F.to_date(F.col(col), "yyyy-MM-dd")
 
 
+def stamp_ingestion_date(df: DataFrame, day: date, as_text: bool = False) -> DataFrame:
+    """Stamp every row with the run's day (a date, or 'YYYY-MM-DD' text for the raw layer)."""
+    value = F.lit(day.isoformat() if isinstance(day, date) else day)
+    return df.withColumn("ingestion_date", value if as_text else value.cast("date"))
+
+
+def stamp_loaded_at(df: DataFrame, loaded_at: datetime) -> DataFrame:
+    """Stamp every row of one load with the same load time (a parameter, not the clock)."""
+    return df.withColumn("_loaded_at", F.lit(loaded_at).cast("timestamp_ntz"))
+
+
+def presence_flag(col: str):
+    """True when the column is not SQL NULL; never null itself."""
+    return F.col(col).isNotNull()
+
+
 def to_warehouse_rows(raw: DataFrame, day: date, loaded_at: datetime) -> DataFrame:
     """Raw rows of one day as warehouse rows, stamped with the day and load time."""
     df = parse_timestamps(nested_to_json(raw.select(*ISSUE_FIELDS)))
-    df = (df.withColumn("ingestion_date", F.lit(day).cast("date"))
-          .withColumn("_loaded_at", F.lit(loaded_at).cast("timestamp_ntz")))
+    df = stamp_loaded_at(stamp_ingestion_date(df, day), loaded_at)
     return df.select(*WAREHOUSE_COLUMNS)

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from snapline.functions.json import json_fields
 from snapline.operators.latest import latest_per_key, loaded_order
+from snapline.operators.transforms import presence_flag
 from snapline.sources.tables import warehouse_issues
 
 STAGING_VIEW = "stg_issues"
@@ -72,7 +73,7 @@ def staging_projection(current: DataFrame) -> DataFrame:
         F.col("id").alias("issue_id"), F.col("node_id").alias("issue_node_id"),
         F.col("number").alias("issue_number"), "title", F.col("body").alias("issue_body"),
         "state", "state_reason", "locked", F.col("draft").alias("is_draft"),
-        F.col("pull_request").isNotNull().alias("is_pull_request"), "author_association",
+        presence_flag("pull_request").alias("is_pull_request"), "author_association",
         "active_lock_reason", F.col("comments").alias("comments_count"), "author_id",
         "author_login", "assignee_id", "assignee_login", "closed_by_id", "closed_by_login",
         "milestone_id", "milestone_title", "reactions_total_count", "sub_issues_total",
@@ -81,6 +82,10 @@ def staging_projection(current: DataFrame) -> DataFrame:
     )
 
 
+# The selection, renaming and ordering of the 30 staging columns.
+project_staging_columns = staging_projection
+
+
 def stage_issues(warehouse: DataFrame, view_name: str | None = STAGING_VIEW) -> DataFrame:
     """Current row per issue, flattened; published as a temporary view when named."""
     staged = staging_projection(current_issues(warehouse))
