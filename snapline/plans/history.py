@@ -38,8 +38,12 @@ def with_day_and_update(raw: DataFrame) -> DataFrame:
 
 
 def daily_snapshots(raw: DataFrame) -> DataFrame:
-    """Per id and ingestion day, the row with the latest ``updated_at`` instant."""
-    return latest_per_key(with_day_and_update(raw), ["id", "day"],
+    """Per id and ingestion day, the row with the latest ``updated_at`` instant.
+
+    Rows are clustered by id first, so this window and the later per-id
+    windows of the history reports share one shuffle.
+    """
+    return latest_per_key(with_day_and_update(raw).repartition("id"), ["id", "day"],
                           [F.col("_updated").desc_nulls_last()])
 
 

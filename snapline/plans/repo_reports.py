@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F,
 
 from snapline.functions.json import json_fields
 from snapline.functions.timestamps import hours_between, iso_to_utc
+from snapline.operators.quantiles import exact_percentiles
 from snapline.plans.staging import CURRENT_ROWS_SQL, current_issues
 from snapline.sources.tables import warehouse_issues
 from snapline.session import apply_required_conf
@@ -246,16 +247,17 @@ def weekly_created_vs_closed(current: DataFrame) -> DataFrame:
 def time_to_close_by_repo(current: DataFrame) -> DataFrame:
     """Hours to close: count, mean, median and 90th percentile per repository.
 
-    ``percentile`` is exact with linear interpolation; it keeps a value-count
-    map per repository, which is bounded by the distinct close durations.
-    For unbounded histories use ``approx_time_to_close_percentiles``.
+    Percentiles are exact (linear interpolation between closest ranks) and
+    computed by ``exact_percentiles``, which never holds a repository's values
+    in one task.  For a cheaper estimate use ``approx_time_to_close_percentiles``.
     """
     df = _close_hours(current)
-    return (df.groupBy("repository_url").agg(
-        F.count(F.lit(1)).alias("closed"), F.avg("hours").alias("mean_hours"),
-        F.percentile(F.col("hours"), F.array(F.lit(0.5), F.lit(0.9))).alias("_p"))
-        .select("repository_url", "closed", "mean_hours",
-                F.col("_p")[0].alias("p50_hours"), F.col("_p")[1].alias("p90_hours")))
+    stats = df.groupBy("repository_url").agg(F.count(F.lit(1)).alias("closed"),
+                                             F.avg("hours").alias("mean_hours"))
+    pct = exact_percentiles(df, "repository_url", "hours", [0.5, 0.9],
+                            ["p50_hours", "p90_hours"])
+    return (stats.join(pct, "repository_url")
+            .select("repository_url", "closed", "mean_hours", "p50_hours", "p90_hours"))
 
 
 def _close_hours(current: DataFrame) -> DataFrame:
@@ -285,12 +287,16 @@ def pull_request_merge_stats(current: DataFrame) -> DataFrame:
           .select("repository_url", "state", "created_at",
                   iso_to_utc(pr["merged_at"]).alias("merged_at")))
     merged = F.col("merged_at").isNotNull()
-    hours = F.when(merged, hours_between(F.col("created_at"), F.col("merged_at")))
-    return df.groupBy("repository_url").agg(
+    counts = df.groupBy("repository_url").agg(
         F.count(F.lit(1)).alias("prs"), _count_if(merged).alias("merged"),
         _count_if((F.col("state") == "closed") & ~merged).alias("closed_unmerged"),
-        _count_if(_is_open()).alias("open"),
-        F.median(hours).alias("median_merge_hours"))
+        _count_if(_is_open()).alias("open"))
+    hours = df.where(merged).select(
+        "repository_url", hours_between(F.col("created_at"), F.col("merged_at")).alias("h"))
+    median = exact_percentiles(hours, "repository_url", "h", [0.5], ["median_merge_hours"])
+    return (counts.join(median.drop("n"), "repository_url", "left")
+            .select("repository_url", "prs", "merged", "closed_unmerged", "open",
+                    "median_merge_hours"))
 
 
 def top_reacted_issues(current: DataFrame, k: int = 5) -> DataFrame:

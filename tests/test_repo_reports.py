@@ -34,3 +34,27 @@ CASES = [
 def test_report_matches_sql(spark, data_root, folder, name, run, sql):
     d = f"{data_root}/{folder}"
     assert_same(run(spark, d), d, sql)
+
+
+def test_exact_percentiles_on_a_skewed_group(spark):
+    import random
+
+    from snapline.operators.quantiles import exact_percentiles
+    rng = random.Random(3)
+    rows = [("hot", rng.random() * 100) for _ in range(3000)] + \
+           [(f"g{i}", float(v)) for i in range(20) for v in range(i + 1)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r.g: (r.n, r.p50, r.p90) for r in
+           exact_percentiles(df, "g", "v", [0.5, 0.9], ["p50", "p90"], partitions=7).collect()}
+    groups = {}
+    for g, v in rows:
+        groups.setdefault(g, []).append(v)
+    for g, vals in groups.items():
+        vals.sort()
+        n = len(vals)
+        for p, want in ((0.5, got[g][1]), (0.9, got[g][2])):
+            pos = p * (n - 1)
+            lo, hi = int(pos // 1), int(-(-pos // 1))
+            exact = vals[lo] + (vals[hi] - vals[lo]) * (pos - lo)
+            assert abs(exact - want) < 1e-9
+        assert got[g][0] == n
