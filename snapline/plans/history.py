@@ -103,6 +103,25 @@ def state_transitions(raw: DataFrame) -> DataFrame:
                     .alias("reopened")))
 
 
+def issue_label_history(raw: DataFrame) -> DataFrame:
+    """Labels added to and removed from each issue between consecutive daily snapshots.
+
+    Label sets are the distinct non-null names on each snapshot (case and
+    blanks kept).  One row per snapshot after an issue's first where the set
+    changed; ``added`` and ``removed`` are sorted.
+    """
+    snaps = _tracked(daily_snapshots(raw)).select("id", "day", "labels")
+    w = Window.partitionBy("id").orderBy("day")
+    df = snaps.withColumn("prev", F.lag("labels").over(w)).withColumn(
+        "prev_date", F.lag("day").over(w))
+    added = F.array_sort(F.array_except("labels", "prev"))
+    removed = F.array_sort(F.array_except("prev", "labels"))
+    return (df.where(F.col("prev_date").isNotNull())
+            .select("id", F.col("day").alias("ingestion_date"), "prev_date",
+                    added.alias("added"), removed.alias("removed"))
+            .where((F.size("added") > 0) | (F.size("removed") > 0)))
+
+
 def comment_growth(raw: DataFrame) -> DataFrame:
     """How each issue's comment count moved between its first and last snapshot."""
     snaps = daily_snapshots(raw)
@@ -227,6 +246,7 @@ run_issue_change_log = _runner(issue_change_log)
 run_issue_history_scd2 = _runner(issue_history_scd2)
 run_state_transitions = _runner(state_transitions)
 run_comment_growth = _runner(comment_growth)
+run_issue_label_history = _runner(issue_label_history)
 run_daily_issue_counts = _runner(daily_issue_counts)
 run_disappeared_issues = _runner(disappeared_issues)
 run_issue_presence_span = _runner(issue_presence_span)
@@ -296,6 +316,18 @@ SELECT id, day AS ingestion_date, from_state, state AS to_state,
        coalesce(from_state = 'closed' AND state = 'open', false) AS reopened
 FROM l WHERE n > 1 AND state IS DISTINCT FROM from_state"""
 
+# Labels added and removed between consecutive snapshots.
+ISSUE_LABEL_HISTORY_SQL = "WITH" + _SNAP + """,
+t AS (SELECT id, day, list_sort(list_distinct(list_transform(labels, lambda x: x.name))) AS labels
+      FROM snap),
+l AS (SELECT id, day, labels, lag(labels) OVER w AS prev, lag(day) OVER w AS prev_date
+      FROM t WINDOW w AS (PARTITION BY id ORDER BY day)),
+d AS (SELECT id, day AS ingestion_date, prev_date,
+        list_sort(list_filter(labels, lambda x: NOT list_contains(prev, x))) AS added,
+        list_sort(list_filter(prev, lambda x: NOT list_contains(labels, x))) AS removed
+      FROM l WHERE prev_date IS NOT NULL)
+SELECT * FROM d WHERE len(added) > 0 OR len(removed) > 0"""
+
 # First and last comment counts per issue.
 COMMENT_GROWTH_SQL = "WITH" + _SNAP + """
 SELECT id, min(day) AS first_day, max(day) AS last_day,
