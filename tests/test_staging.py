@@ -1,6 +1,5 @@
 from datetime import datetime
 
-from pyspark.sql import functions as F
 
 from snapline.plans import staging
 from tests.oracle import assert_same
