@@ -131,8 +131,13 @@ def _get_with_retries(transport, url, headers, sleep, clock) -> Response:
 
 def rest_paginated_scan(endpoints: DataFrame, base_url: str, transport=None,
                         token_env: str = "ISSUES_API_TOKEN", cap: int = 1000,
-                        max_tasks: int = 8, params: dict[str, str] | None = None) -> DataFrame:
-    """Pages of every endpoint, fetched on executors (see the module notes)."""
+                        max_tasks: int = 8, params: dict[str, str] | None = None,
+                        scan_id: str = "") -> DataFrame:
+    """Pages of every endpoint, fetched on executors (see the module notes).
+
+    Columns: run_id (per endpoint and ``scan_id``), owner, repo, page, body,
+    truncated.
+    """
     transport = transport or UrllibTransport()
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,7 +156,10 @@ def rest_paginated_scan(endpoints: DataFrame, base_url: str, transport=None,
 
     spread = endpoints.select("owner", "repo", F.col("per_page").cast("int")).repartition(
         max_tasks, "owner", "repo")
-    return spread.mapInArrow(fetch, PAGES_SCHEMA)
+    pages = spread.mapInArrow(fetch, PAGES_SCHEMA)
+    # One fetch run per endpoint and scan: a stable id lets the pages flow into
+    # validation and landing like pages taken from a response log.
+    return pages.select(F.xxhash64("owner", "repo", F.lit(scan_id)).alias("run_id"), "*")
 
 
 def fetch_pages_to(pages: DataFrame, path: str) -> DataFrame:

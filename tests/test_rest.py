@@ -96,3 +96,15 @@ def test_scan_runs_on_executors(spark):
     got = sorted((r.owner, r.repo, r.page, json.loads(r.body)[0]["id"]) for r in pages.collect())
     assert got == [("acme", "a", 1, 0), ("acme", "b", 1, 1), ("zeta", "c", 1, 2)]
     assert "token" not in " ".join(pages.columns)
+
+
+def test_scanned_pages_land(spark, tmp_path):
+    from snapline.plans import ingest
+    from tests.test_validate import _issue
+    script = {f"{BASE}/repos/acme/a/issues?per_page=100":
+              [rest.Response(200, {}, json.dumps([_issue(id=1, number=1), _issue(id=2, number=2)]))]}
+    eps = spark.createDataFrame([("acme", "a", 100)], "owner string, repo string, per_page int")
+    pages = rest.fetch_pages_to(rest.rest_paginated_scan(eps, BASE, transport=Scripted(script),
+                                                         scan_id="2026-01-15"),
+                                str(tmp_path / "pages"))
+    assert ingest.land_pages(spark, pages, str(tmp_path / "raw"), "2026-01-15") == 2
