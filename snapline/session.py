@@ -51,19 +51,23 @@ def apply_required_conf(spark: SparkSession) -> None:
         spark.conf.set(key, value)
 
 
+# Private work folders of local-mode sessions that have no shared folder set.
+_LOCAL_WORK: dict[str, str] = {}
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one job run under the cluster's shared checkpoint folder.
 
     The folder comes from ``spark.checkpoint.dir``.  Only a local-mode session
-    without that setting gets a private temporary folder, which is then also
-    registered as the checkpoint folder.
+    without that setting gets a private temporary folder (one per
+    application), which is then also registered as the checkpoint folder.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        sc = spark.sparkContext
+        if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder for job output")
-        base = tempfile.mkdtemp(prefix="snapline-")
-        spark.conf.set("spark.checkpoint.dir", base)
-        spark.sparkContext.setCheckpointDir(os.path.join(base, "checkpoints"))
+        base = _LOCAL_WORK.setdefault(sc.applicationId, tempfile.mkdtemp(prefix="snapline-"))
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(os.path.join(base, "checkpoints"))
     return os.path.join(base.rstrip("/"), f"{name}-{uuid.uuid4().hex[:12]}")
