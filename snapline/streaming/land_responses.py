@@ -1,8 +1,10 @@
 """Land fetch runs into the raw layer as their responses stream in.
 
-Each micro-batch of responses is first appended to a response buffer (one
-partition per batch).  Then every run touched by the batch is re-examined
-over its buffered responses with the batch paging rules:
+The job keeps the responses of runs that are still open as a *pending* state,
+written as one version per micro-batch.  Batch ``n`` reads version ``n - 1``
+plus its own responses, so its work is bounded by the open runs and the
+batch, never by the history of the stream.  Over those responses it applies
+the batch paging rules:
 
 * a run is *finished* once it has failed (an error status, an unusable
   Retry-After or a sixth rate-limited response) or has stopped (a page
@@ -13,11 +15,11 @@ over its buffered responses with the batch paging rules:
 
 A finished run that did not fail and whose records all pass the contract is
 conformed and written to the raw layer under its run day, with its run,
-page and position.  Every finished run is recorded in a ledger, so it is
-considered once.  Outputs are written per batch number, so a batch replayed
-after a restart rewrites exactly its own files: no record is lost or
-landed twice.  A run's responses are bounded by the page cap, so the
-per-run work never grows with the stream.
+page and position.  Finished runs go to a ledger, and responses of a run
+already in the ledger are dropped, so a run is landed once.  Every output is
+written as partition ``_batch=n`` and version ``n`` is rebuilt only from
+version ``n - 1``, so a batch replayed after a restart rewrites exactly its
+own files: no record is lost or landed twice.
 """
 
 from __future__ import annotations
@@ -40,6 +42,8 @@ from snapline.streaming.common import parquet_stream, run_to_end, write_batch
 # Batch number used for the end-of-input flush.
 FLUSH_BATCH = 1 << 40
 
+_LEDGER_SCHEMA = "run_id long, run_day date, failed boolean, _batch long"
+
 
 def _read_or_empty(spark: SparkSession, root: str, schema: str) -> DataFrame:
     if table_exists(spark, root):
@@ -47,6 +51,25 @@ def _read_or_empty(spark: SparkSession, root: str, schema: str) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
+def _batch_versions(spark: SparkSession, root: str) -> list[int]:
+    """The ``_batch=n`` partition numbers present under ``root``."""
+    if not table_exists(spark, root):
+        return []
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(root)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(int(st.getPath().getName().split("=", 1)[1]) for st in fs.listStatus(hpath)
+                  if st.isDirectory() and st.getPath().getName().startswith("_batch="))
+
+
+def _pending_version(spark: SparkSession, pending_root: str, version: int | None,
+                     schema) -> DataFrame:
+    path = os.path.join(pending_root, f"_batch={version}") if version is not None else None
+    if path and table_exists(spark, path):
+        return spark.read.schema(schema).parquet(path)
+    return spark.createDataFrame([], schema)
+
+
 def finished_runs(responses: DataFrame, cap: int, final: bool) -> DataFrame:
     """run_id, run_day and ``failed`` for the runs whose outcome is settled."""
     rl = is_rate_limited(F.col("status"), F.col("ratelimit_remaining"))
@@ -65,28 +88,24 @@ def finished_runs(responses: DataFrame, cap: int, final: bool) -> DataFrame:
     return runs.where(settled).select("run_id", "run_day", "failed")
 
 
-def land_finished(spark: SparkSession, buffer_root: str, ledger_root: str, raw_root: str,
-                  batch_id: int, touched: DataFrame | None = None, final: bool = False,
-                  cap: int = DEFAULT_PAGE_CAP) -> None:
-    """Land the finished, valid runs among ``touched`` (all buffered runs when None).
+def land_finished(spark: SparkSession, responses: DataFrame, state_root: str, raw_root: str,
+                  batch_id: int, final: bool = False, cap: int = DEFAULT_PAGE_CAP) -> None:
+    """Settle the runs among ``responses``: land the finished valid ones, keep the rest pending.
 
     The settled runs (one small row per run) are written to the ledger first
-    and read back, so the landing step reuses them instead of recomputing
-    the paging rules; records are parsed and validated once, in the write.
+    and read back, so later steps reuse them instead of recomputing the
+    paging rules; records are parsed and validated once, in the raw write.
     """
-    buffered = spark.read.parquet(buffer_root).drop("_batch")
-    if touched is not None:
-        buffered = buffered.join(touched, "run_id", "left_semi")
-    ledger = _read_or_empty(spark, ledger_root, "run_id long, run_day date, failed boolean, "
-                                                "_batch long")
-    buffered = buffered.join(ledger.where(F.col("_batch") != batch_id).select("run_id"),
-                             "run_id", "left_anti")
-    write_batch(finished_runs(buffered, cap, final), ledger_root, batch_id)
-    done = _read_or_empty(spark, ledger_root, "run_id long, run_day date, failed boolean, "
-                                              "_batch long").where(F.col("_batch") == batch_id)
+    ledger_root = os.path.join(state_root, "ledger")
+    pending_root = os.path.join(state_root, "pending")
+    ledger = _read_or_empty(spark, ledger_root, _LEDGER_SCHEMA)
+    open_runs = responses.join(ledger.where(F.col("_batch") != batch_id).select("run_id"),
+                               "run_id", "left_anti")
+    write_batch(finished_runs(open_runs, cap, final), ledger_root, batch_id)
+    done = _read_or_empty(spark, ledger_root, _LEDGER_SCHEMA).where(F.col("_batch") == batch_id)
     ok_runs = done.where(~F.col("failed")).select("run_id", "run_day")
-    responses = buffered.join(ok_runs.select("run_id"), "run_id", "left_semi")
-    records = with_violations(page_records(fetch_issue_pages(responses, cap)))
+    landed = open_runs.join(ok_runs.select("run_id"), "run_id", "left_semi")
+    records = with_violations(page_records(fetch_issue_pages(landed, cap)))
     # Runs with any invalid record land nothing; the window keeps it to one pass.
     bad_run = F.max(F.size("_violations")).over(Window.partitionBy("run_id")) > 0
     clean = records.withColumn("_bad_run", bad_run).where(~F.col("_bad_run"))
@@ -94,6 +113,9 @@ def land_finished(spark: SparkSession, buffer_root: str, ledger_root: str, raw_r
             .select("run_id", "page", "pos", *ISSUE_FIELDS,
                     F.date_format("run_day", "yyyy-MM-dd").alias("ingestion_date")))
     write_batch(rows, raw_root, batch_id, extra_partitions=("ingestion_date",))
+    if not final:
+        still_open = open_runs.join(done.select("run_id"), "run_id", "left_anti")
+        write_batch(still_open, pending_root, batch_id)
 
 
 def start_land_responses(spark: SparkSession, source: str, raw_root: str, state_root: str,
@@ -101,26 +123,27 @@ def start_land_responses(spark: SparkSession, source: str, raw_root: str, state_
                          available_now: bool = True, cap: int = DEFAULT_PAGE_CAP):
     schema = spark.read.parquet(source).schema
     stream = parquet_stream(spark, source, schema, files_per_trigger)
-    buffer_root = os.path.join(state_root, "buffer")
-    ledger_root = os.path.join(state_root, "ledger")
+    pending_root = os.path.join(state_root, "pending")
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, buffer_root, batch_id)
-        touched = batch.select("run_id").distinct()
-        land_finished(spark, buffer_root, ledger_root, raw_root, batch_id, touched, cap=cap)
+        previous = _pending_version(spark, pending_root, batch_id - 1 if batch_id else None,
+                                    schema)
+        responses = previous.unionByName(batch)
+        land_finished(spark, responses, state_root, raw_root, batch_id, cap=cap)
 
     writer = stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
-def flush(spark: SparkSession, raw_root: str, state_root: str,
+def flush(spark: SparkSession, raw_root: str, state_root: str, schema,
           cap: int = DEFAULT_PAGE_CAP) -> None:
     """End of input: settle every pending run as its log stands."""
-    buffer_root = os.path.join(state_root, "buffer")
-    if table_exists(spark, buffer_root):
-        land_finished(spark, buffer_root, os.path.join(state_root, "ledger"), raw_root,
-                      FLUSH_BATCH, None, final=True, cap=cap)
+    pending_root = os.path.join(state_root, "pending")
+    versions = [v for v in _batch_versions(spark, pending_root) if v < FLUSH_BATCH]
+    if versions:
+        pending = _pending_version(spark, pending_root, versions[-1], schema)
+        land_finished(spark, pending, state_root, raw_root, FLUSH_BATCH, final=True, cap=cap)
 
 
 def landed_schema():
@@ -148,7 +171,8 @@ def run_stream_land_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     base = work_dir(spark, "land-stream")
     raw_root = os.path.join(base, "raw")
     state = os.path.join(base, "state")
-    run_to_end(start_land_responses(spark, table_path(data_dir, "api_responses"), raw_root,
-                                    state, os.path.join(base, "checkpoint")))
-    flush(spark, raw_root, state)
+    source = table_path(data_dir, "api_responses")
+    run_to_end(start_land_responses(spark, source, raw_root, state,
+                                    os.path.join(base, "checkpoint")))
+    flush(spark, raw_root, state, spark.read.parquet(source).schema)
     return read_landed(spark, raw_root)

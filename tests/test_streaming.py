@@ -79,7 +79,11 @@ def test_land_stream_equals_batch_across_restart(spark, data_root, tmp_path):
     run_to_end(lr.start_land_responses(spark, watched, raw_root, state, cp, files_per_trigger=1))
     _stage_files(spark, parts[1:], watched)
     run_to_end(lr.start_land_responses(spark, watched, raw_root, state, cp, files_per_trigger=1))
-    lr.flush(spark, raw_root, state)
+    versions = lr._batch_versions(spark, os.path.join(state, "pending"))
+    if versions:
+        pending = spark.read.parquet(os.path.join(state, "pending", f"_batch={versions[-1]}"))
+        assert pending.count() < responses.count()
+    lr.flush(spark, raw_root, state, responses.schema)
     got = lr.read_landed(spark, raw_root)
     want = _batch_landing(responses)
     json_cols = tuple(c for c in ("user", "labels", "assignees", "milestone", "assignee",
