@@ -1,9 +1,10 @@
 """Land fetch runs into the raw layer as their responses stream in.
 
-The job keeps the responses of runs that are still open as a *pending* state,
-written as one version per micro-batch.  Batch ``n`` reads version ``n - 1``
-plus its own responses, so its work is bounded by the open runs and the
-batch, never by the history of the stream.  Over those responses it applies
+Each micro-batch is first stored as it arrived.  The job keeps the responses
+of runs that are still open as a *pending* state, written as one version per
+micro-batch.  Batch ``n`` reads version ``n - 1`` plus its own responses, so
+its work is bounded by the open runs and the batch, never by the history of
+the stream.  Over those responses it applies
 the batch paging rules:
 
 * a run is *finished* once it has failed (an error status, an unusable
@@ -63,11 +64,12 @@ def _batch_versions(spark: SparkSession, root: str) -> list[int]:
 
 
 def _pending_version(spark: SparkSession, pending_root: str, version: int | None,
-                     schema) -> DataFrame:
+                     schema) -> DataFrame | None:
+    """Pending responses of version ``version``, or None when there are none."""
     path = os.path.join(pending_root, f"_batch={version}") if version is not None else None
     if path and table_exists(spark, path):
         return spark.read.schema(schema).parquet(path)
-    return spark.createDataFrame([], schema)
+    return None
 
 
 def finished_runs(responses: DataFrame, cap: int, final: bool) -> DataFrame:
@@ -124,11 +126,19 @@ def start_land_responses(spark: SparkSession, source: str, raw_root: str, state_
     schema = spark.read.parquet(source).schema
     stream = parquet_stream(spark, source, schema, files_per_trigger)
     pending_root = os.path.join(state_root, "pending")
+    incoming_root = os.path.join(state_root, "incoming")
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
+        # The batch is stored once and read back: later steps then read files
+        # instead of re-running the stream source, and lineage stops here.
+        write_batch(batch, incoming_root, batch_id)
+        incoming = _pending_version(spark, incoming_root, batch_id, schema)
         previous = _pending_version(spark, pending_root, batch_id - 1 if batch_id else None,
                                     schema)
-        responses = previous.unionByName(batch)
+        if incoming is None and previous is None:
+            return
+        parts = [p for p in (previous, incoming) if p is not None]
+        responses = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
         land_finished(spark, responses, state_root, raw_root, batch_id, cap=cap)
 
     writer = stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
@@ -143,7 +153,9 @@ def flush(spark: SparkSession, raw_root: str, state_root: str, schema,
     versions = [v for v in _batch_versions(spark, pending_root) if v < FLUSH_BATCH]
     if versions:
         pending = _pending_version(spark, pending_root, versions[-1], schema)
-        land_finished(spark, pending, state_root, raw_root, FLUSH_BATCH, final=True, cap=cap)
+        if pending is not None:
+            land_finished(spark, pending, state_root, raw_root, FLUSH_BATCH, final=True,
+                          cap=cap)
 
 
 def landed_schema():
