@@ -122,6 +122,29 @@ def issue_label_history(raw: DataFrame) -> DataFrame:
             .where((F.size("added") > 0) | (F.size("removed") > 0)))
 
 
+def reopen_rate_by_repo(raw: DataFrame) -> DataFrame:
+    """Per repository: issues seen closed, how many were later reopened, and reopenings.
+
+    Built on the state changes between consecutive daily snapshots; an issue
+    counts for the repository of its latest snapshot.
+    """
+    snaps = daily_snapshots(raw).select("id", "day", "state", "repository_url")
+    w = Window.partitionBy("id").orderBy("day")
+    df = snaps.withColumn("_prev", F.lag("state").over(w)).withColumn(
+        "_repo", F.last("repository_url").over(w.rowsBetween(Window.unboundedPreceding,
+                                                             Window.unboundedFollowing)))
+    reopened = (F.col("_prev") == "closed") & (F.col("state") == "open")
+    per_issue = df.groupBy("id", "_repo").agg(
+        F.max(F.coalesce(F.col("state") == "closed", F.lit(False))).alias("_closed"),
+        F.count_if(F.coalesce(reopened, F.lit(False))).alias("_reopenings"))
+    return (per_issue.groupBy(F.col("_repo").alias("repository_url")).agg(
+        F.count_if("_closed").alias("closed_issues"),
+        F.count_if(F.col("_reopenings") > 0).alias("reopened_issues"),
+        F.sum("_reopenings").alias("reopenings"))
+        .where(F.col("closed_issues") > 0)
+        .withColumn("reopen_rate", F.col("reopened_issues") / F.col("closed_issues")))
+
+
 def comment_growth(raw: DataFrame) -> DataFrame:
     """How each issue's comment count moved between its first and last snapshot."""
     snaps = daily_snapshots(raw)
@@ -247,6 +270,7 @@ run_issue_history_scd2 = _runner(issue_history_scd2)
 run_state_transitions = _runner(state_transitions)
 run_comment_growth = _runner(comment_growth)
 run_issue_label_history = _runner(issue_label_history)
+run_reopen_rate_by_repo = _runner(reopen_rate_by_repo)
 run_daily_issue_counts = _runner(daily_issue_counts)
 run_disappeared_issues = _runner(disappeared_issues)
 run_issue_presence_span = _runner(issue_presence_span)
@@ -328,6 +352,20 @@ d AS (SELECT id, day AS ingestion_date, prev_date,
       FROM l WHERE prev_date IS NOT NULL)
 SELECT * FROM d WHERE len(added) > 0 OR len(removed) > 0"""
 
+# Reopenings per repository.
+REOPEN_RATE_BY_REPO_SQL = "WITH" + _SNAP + """,
+l AS (SELECT id, day, state, lag(state) OVER w AS prev,
+        last(repository_url) OVER (PARTITION BY id ORDER BY day
+          ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS repo
+      FROM snap WINDOW w AS (PARTITION BY id ORDER BY day)),
+i AS (SELECT id, repo, bool_or(coalesce(state = 'closed', false)) AS closed,
+        count(*) FILTER (WHERE prev = 'closed' AND state = 'open') AS reopenings
+      FROM l GROUP BY id, repo),
+r AS (SELECT repo AS repository_url, count(*) FILTER (WHERE closed) AS closed_issues,
+        count(*) FILTER (WHERE reopenings > 0) AS reopened_issues, sum(reopenings) AS reopenings
+      FROM i GROUP BY repo)
+SELECT *, reopened_issues / closed_issues AS reopen_rate FROM r WHERE closed_issues > 0"""
+
 # First and last comment counts per issue.
 COMMENT_GROWTH_SQL = "WITH" + _SNAP + """
 SELECT id, min(day) AS first_day, max(day) AS last_day,

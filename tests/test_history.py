@@ -12,6 +12,7 @@ CASES = [
     ("state_transitions", h.run_state_transitions, h.STATE_TRANSITIONS_SQL, ()),
     ("comment_growth", h.run_comment_growth, h.COMMENT_GROWTH_SQL, ()),
     ("issue_label_history", h.run_issue_label_history, h.ISSUE_LABEL_HISTORY_SQL, ()),
+    ("reopen_rate_by_repo", h.run_reopen_rate_by_repo, h.REOPEN_RATE_BY_REPO_SQL, ()),
     ("daily_issue_counts", h.run_daily_issue_counts, h.DAILY_ISSUE_COUNTS_SQL, ()),
     ("disappeared_issues", h.run_disappeared_issues, h.DISAPPEARED_ISSUES_SQL, ()),
     ("issue_presence_span", h.run_issue_presence_span, h.ISSUE_PRESENCE_SPAN_SQL, ()),
