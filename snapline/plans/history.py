@@ -218,10 +218,19 @@ def late_snapshot_rows(raw: DataFrame) -> DataFrame:
 
 
 def raw_repeat_rows(raw: DataFrame) -> DataFrame:
-    """Per raw day: rows, distinct rows (all 37 columns, nulls equal), repeated ids."""
-    cols = ISSUE_FIELDS
-    per_id = raw.groupBy("ingestion_date", "id").agg(
-        F.count(F.lit(1)).alias("_n"), F.count_distinct(F.struct(*cols)).alias("_d"))
+    """Per raw day: rows, distinct rows (all 37 columns, nulls equal), repeated ids.
+
+    Two rows can only be equal when they share day and id, so whole rows are
+    compared only within the (day, id) pairs that occur twice or more.
+    """
+    per_id = raw.groupBy("ingestion_date", "id").agg(F.count(F.lit(1)).alias("_n"))
+    repeated = per_id.where(F.col("_n") >= 2)
+    distinct_in_repeats = (raw.join(repeated.select("ingestion_date", "id"),
+                                    ["ingestion_date", "id"], "left_semi")
+                           .groupBy("ingestion_date", "id")
+                           .agg(F.count_distinct(F.struct(*ISSUE_FIELDS)).alias("_d")))
+    per_id = (per_id.join(distinct_in_repeats, ["ingestion_date", "id"], "left")
+              .withColumn("_d", F.coalesce(F.col("_d"), F.lit(1))))
     return (per_id.groupBy(raw_date().alias("ingestion_date")).agg(
         F.sum("_n").alias("rows"), F.sum("_d").alias("distinct_rows"),
         F.count_if(F.col("_n") >= 2).alias("repeated_ids")))
