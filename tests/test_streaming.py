@@ -50,6 +50,8 @@ def test_latest_state_equals_staging_across_restart(spark, medium_dir, tmp_path)
     out, cp = str(tmp_path / "out"), str(tmp_path / "cp")
     _stage_files(spark, parts[:2], watched)
     run_to_end(ls.start_latest_issue_state(spark, watched, out, cp, files_per_trigger=1))
+    first = ls.compact_latest_state(spark, out)
+    assert first is not None and ls.compact_latest_state(spark, out) == first
     _stage_files(spark, parts[2:], watched)
     run_to_end(ls.start_latest_issue_state(spark, watched, out, cp, files_per_trigger=1))
     got = staging.staging_projection(ls.read_latest_state(spark, out))
