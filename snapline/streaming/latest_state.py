@@ -10,6 +10,8 @@ content is the row of each id from its latest batch.  Rows that arrive after
 a later-loaded row of their id never change the state.  The checkpoint holds
 the state and the stream position, so a restarted job resumes where it
 stopped, and a replayed batch rewrites only its own output partition.
+``compact_latest_state`` folds the batches into one snapshot so that reads
+stay bounded by the number of issues rather than the number of updates.
 """
 
 from __future__ import annotations
