@@ -19,3 +19,19 @@ CASES = [
 def test_fetch_matches_sql(spark, data_root, folder, name, run, sql):
     d = f"{data_root}/{folder}"
     assert_same(run(spark, d), d, sql)
+
+
+def test_endpoint_rules(spark):
+    # Made-up endpoint list: page sizes at and beyond the bounds, blanks, case variants.
+    rows = [(1, "acme", "w", 1), (2, "acme", "x", 50), (3, "acme", "y", 100), (4, "acme", "z", None),
+            (5, "acme", "a", 0), (6, "acme", "b", -5), (7, "acme", "c", 101),
+            (8, " ACME ", "W", 30), (9, "acme", "w", 30), (10, "  ", "q", 10)]
+    eps = spark.createDataFrame(rows, "endpoint_id long, owner string, repo string, per_page int")
+    got = {r.endpoint_id: r for r in fr.validate_endpoints(eps).collect()}
+    assert [got[i].valid for i in range(1, 11)] == [True, True, True, True, False, False, False,
+                                                    True, True, False]
+    assert got[4].per_page_used == 100
+    assert (got[8].owner_norm, got[8].repo_norm) == ("acme", "w")
+    assert got[8].duplicate_of == 1 and got[9].duplicate_of == 1 and got[1].duplicate_of is None
+    fetched = {r.endpoint_id for r in fr.endpoints_to_fetch(eps).collect()}
+    assert fetched == {1, 2, 3, 4}
