@@ -35,3 +35,45 @@ def test_endpoint_rules(spark):
     assert got[8].duplicate_of == 1 and got[9].duplicate_of == 1 and got[1].duplicate_of is None
     fetched = {r.endpoint_id for r in fr.endpoints_to_fetch(eps).collect()}
     assert fetched == {1, 2, 3, 4}
+
+
+def _log(spark, runs):
+    """Made-up response logs: run_id -> list of (page, attempt, status, retry_after, remaining, link)."""
+    from datetime import datetime, timedelta
+    rows, rid = [], 0
+    for run_id, responses in runs.items():
+        t0 = datetime(2026, 1, 15, 12, 0, 0)
+        for seq, (page, attempt, status, retry_after, remaining, link) in enumerate(responses, 1):
+            rid += 1
+            rows.append((rid, run_id, "acme", "w", f"https://api.example/x?per_page=2&page={page}",
+                         seq, page, attempt, t0 + timedelta(seconds=seq), status, retry_after,
+                         remaining, None, link, "[1, 2]" if status == 200 else "{}"))
+    return spark.createDataFrame(rows, "response_id long, run_id long, owner string, repo string, "
+                                       "request_url string, request_seq int, page int, attempt int, "
+                                       "requested_at timestamp, status int, retry_after string, "
+                                       "ratelimit_remaining string, ratelimit_reset long, "
+                                       "link string, body string")
+
+
+NEXT = '<https://api.example/x?page=9>; rel="next"'
+PREV = '<https://api.example/x?page=1>; rel="prev"'
+
+
+def test_run_outcomes_by_hand(spark):
+    from snapline.sources import responses as rs
+    log = _log(spark, {
+        1: [(1, a, 429, None, None, None) for a in range(1, 7)],           # six 429s
+        2: [(1, 1, 200, None, "9", NEXT), (2, 1, 429, "soon", "9", None)],  # unusable wait
+        3: [(p, 1, 200, None, "9", NEXT) for p in (1, 2, 3)],               # reaches cap 2
+        4: [(1, 1, 200, None, "9", NEXT)],                                  # log ends
+        5: [(1, 1, 200, None, "9", NEXT), (2, 1, 200, None, "9", PREV)],    # prev-only stops
+    })
+    out = {r.run_id: r for r in rs.run_outcomes(log, cap=2).collect()}
+    assert (out[1].outcome, out[1].failure_status, out[1].rate_limited, out[1].total_wait) == \
+        ("failed", 429, 6, 62.0)
+    assert (out[2].outcome, out[2].failure_status, out[2].pages_ok) == ("failed", 429, 1)
+    assert (out[3].outcome, out[3].pages_ok) == ("truncated", 2)
+    assert (out[4].outcome, out[4].pages_ok) == ("complete", 1)
+    assert (out[5].outcome, out[5].pages_ok) == ("complete", 2)
+    pages = {(r.run_id, r.page): r.truncated for r in rs.fetch_issue_pages(log, cap=2).collect()}
+    assert pages == {(3, 1): False, (3, 2): True, (4, 1): True, (5, 1): False, (5, 2): False}
