@@ -77,3 +77,28 @@ def test_run_outcomes_by_hand(spark):
     assert (out[5].outcome, out[5].pages_ok) == ("complete", 2)
     pages = {(r.run_id, r.page): r.truncated for r in rs.fetch_issue_pages(log, cap=2).collect()}
     assert pages == {(3, 1): False, (3, 2): True, (4, 1): True, (5, 1): False, (5, 2): False}
+
+
+def test_rate_limit_waits_by_hand(spark):
+    from datetime import datetime, timezone
+
+    from snapline.sources import responses as rs
+    t = datetime(2026, 1, 15, 12, 0, 0, tzinfo=timezone.utc)
+    now = int(t.timestamp())
+    # Made-up rate-limited responses: (id, attempt, status, retry_after, remaining, reset).
+    cases = [(1, 1, 429, "30", None, now + 5000), (2, 1, 429, "0", None, None),
+             (3, 1, 429, None, None, now + 60), (4, 1, 429, None, None, now - 10),
+             (5, 1, 403, None, "0", now), (6, 3, 429, None, None, None),
+             (7, 2, 429, "1.5", None, None), (8, 1, 429, "soon", None, None),
+             (9, 6, 429, None, None, None), (10, 1, 403, None, "7", None)]
+    rows = [(i, 1, "o", "r", "u", i, 1, a, t, s, ra, rem, reset, None, "{}")
+            for i, a, s, ra, rem, reset in cases]
+    log = spark.createDataFrame(rows, "response_id long, run_id long, owner string, repo string, "
+                                      "request_url string, request_seq int, page int, attempt int, "
+                                      "requested_at timestamp, status int, retry_after string, "
+                                      "ratelimit_remaining string, ratelimit_reset long, "
+                                      "link string, body string")
+    got = {r.response_id: (r.wait_seconds, r.source) for r in rs.rate_limit_waits(log).collect()}
+    assert got == {1: (30.0, "retry_after"), 2: (0.0, "retry_after"), 3: (60.0, "reset"),
+                   4: (1.0, "reset"), 5: (1.0, "reset"), 6: (8.0, "backoff"),
+                   7: (1.5, "retry_after"), 8: (None, "invalid"), 9: (None, "exhausted")}
