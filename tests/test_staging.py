@@ -1,5 +1,6 @@
 from datetime import datetime
 
+from pyspark.sql import functions as F
 
 from snapline.plans import staging
 from tests.oracle import assert_same
@@ -46,3 +47,34 @@ def test_current_rows_plan_has_one_shuffle(spark, small_dir):
     df = staging.current_issues(spark.read.parquet(f"{small_dir}/warehouse_issues.parquet"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") <= 1
+
+
+def test_as_of_excludes_unknown_load_times(spark):
+    d = lambda s: datetime.fromisoformat(s)
+    rows = [
+        (1, d("2026-01-01").date(), None, d("2025-01-01"), "unknown"),
+        (1, d("2026-01-02").date(), d("2026-01-03 00:00"), d("2025-01-02"), "known"),
+        (2, d("2026-01-05").date(), d("2026-01-06 00:00"), d("2025-01-05"), "too-late"),
+    ]
+    df = _wh(spark, rows).withColumns({
+        c: F.lit(None).cast("string") for c in (
+            "node_id", "number", "body", "state", "state_reason", "locked", "draft",
+            "pull_request", "author_association", "active_lock_reason", "comments", "user",
+            "assignee", "closed_by", "milestone", "reactions", "sub_issues_summary", "labels",
+            "assignees", "created_at", "closed_at")})
+    got = {r.issue_id: r.title for r in
+           staging.stage_issues_as_of(df, datetime(2026, 1, 4)).collect()}
+    assert got == {1: "known"}
+
+
+def test_reloaded_days_by_hand(spark):
+    from snapline.plans.warehouse_reports import reloaded_days_report
+    d = lambda s: datetime.fromisoformat(s)
+    # Day 1 is reloaded after days 2 and 3; issue 10 has rows on days 1 and 3.
+    rows = [(10, d("2026-01-01").date(), d("2026-01-09 00:00"), d("2025-01-01"), "a"),
+            (10, d("2026-01-03").date(), d("2026-01-04 00:00"), d("2025-01-03"), "b"),
+            (11, d("2026-01-02").date(), d("2026-01-03 00:00"), d("2025-01-02"), "c"),
+            (12, d("2026-01-01").date(), d("2026-01-09 00:00"), d("2025-01-01"), "d")]
+    got = [(r.ingestion_date.isoformat(), r.newer_days, r.stale_wins)
+           for r in reloaded_days_report(_wh(spark, rows)).collect()]
+    assert got == [("2026-01-01", 2, 1)]
