@@ -41,3 +41,33 @@ def test_offset_converted_to_utc(spark):
     assert str(r.created_at) == "2026-01-01 08:00:00"
     assert str(r.updated_at) == "2026-01-01 10:00:00.250000"
     assert r.closed_at is None
+
+
+def test_change_log_and_versions_by_hand(spark, small_dir):
+    from datetime import date
+
+    from pyspark.sql import functions as F
+    base = spark.read.parquet(f"{small_dir}/raw_issues.parquet").limit(1)
+    label_t = base.schema["labels"].dataType.elementType
+
+    def label(name):
+        return F.struct(*[(F.lit(name) if f.name == "name" else F.lit(None)).cast(f.dataType)
+                          .alias(f.name) for f in label_t.fields])
+
+    def day(d, title, names, closed):
+        return (base.withColumn("id", F.lit(77).cast("long"))
+                .withColumn("ingestion_date", F.lit(d)).withColumn("title", F.lit(title))
+                .withColumn("labels", F.array(*[label(n) for n in names]))
+                .withColumn("closed_at", F.lit(closed).cast("string"))
+                .withColumn("updated_at", F.lit(d + "T00:00:00Z")))
+    raw = (day("2026-01-10", "t", ["a"], None).unionByName(day("2026-01-11", "t2", ["a"], None))
+           .unionByName(day("2026-01-12", "t2", ["b", "a"], "2026-01-12T01:00:00Z")))
+    log = {r.ingestion_date: r.changed for r in h.issue_change_log(raw).collect()}
+    assert log == {date(2026, 1, 11): ["title"], date(2026, 1, 12): ["labels", "closed_at"]}
+    versions = [(r.version, r.valid_from, r.valid_to, r.is_current, r.title)
+                for r in h.issue_history_scd2(raw).orderBy("version").collect()]
+    assert versions == [(1, date(2026, 1, 10), date(2026, 1, 11), False, "t"),
+                        (2, date(2026, 1, 11), date(2026, 1, 12), False, "t2"),
+                        (3, date(2026, 1, 12), None, True, "t2")]
+    labels = {r.ingestion_date: (r.added, r.removed) for r in h.issue_label_history(raw).collect()}
+    assert labels == {date(2026, 1, 12): (["b"], [])}
