@@ -40,10 +40,12 @@ def with_day_and_update(raw: DataFrame) -> DataFrame:
 def daily_snapshots(raw: DataFrame) -> DataFrame:
     """Per id and ingestion day, the row with the latest ``updated_at`` instant.
 
-    Rows are clustered by id first, so this window and the later per-id
-    windows of the history reports share one shuffle.
+    The (id, day) window is limited to one row per group on both sides of its
+    shuffle, so even an issue repeated millions of times on one day reaches
+    its reducer as one row per map task; the per-id windows of the history
+    reports then shuffle only these snapshots (at most one per id and day).
     """
-    return latest_per_key(with_day_and_update(raw).repartition("id"), ["id", "day"],
+    return latest_per_key(with_day_and_update(raw), ["id", "day"],
                           [F.col("_updated").desc_nulls_last()])
 
 

@@ -52,8 +52,11 @@ def test_validation_and_conform_stay_in_the_jvm(spark, small_dir):
         assert not any(node in plan for node in PYTHON_NODES)
 
 
-def test_history_windows_share_one_shuffle(spark, small_dir):
+def test_snapshots_are_reduced_before_their_shuffle(spark, small_dir):
     raw = spark.read.parquet(f"{small_dir}/raw_issues.parquet")
     for df in (history.issue_change_log(raw), history.issue_history_scd2(raw),
                history.state_transitions(raw)):
-        assert _plan(df).count("Exchange hashpartitioning") == 1
+        plan = _plan(df)
+        assert plan.count("Exchange hashpartitioning") == 2
+        first_exchange = plan.rindex("Exchange hashpartitioning")
+        assert "Partial" in plan[first_exchange:]
