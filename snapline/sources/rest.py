@@ -38,6 +38,9 @@ from snapline.functions.http import MAX_RETRIES, NUMBER_PATTERN
 PAGES_SCHEMA = "owner string, repo string, page int, body string, truncated boolean"
 
 _NEXT = re.compile(r'<([^>]+)>\s*;\s*rel="?next"?')
+
+# Media type and API version the issue-listing API expects, sent on every request.
+DEFAULT_HEADERS = {"Accept": "application/vnd.github+json", "X-GitHub-Api-Version": "2022-11-28"}
 _NUMBER = re.compile(NUMBER_PATTERN)
 
 
@@ -100,9 +103,10 @@ def _header(headers: dict[str, str], name: str) -> str | None:
 def fetch_endpoint(transport, base_url: str, owner: str, repo: str, per_page: int,
                    token: str | None, cap: int, sleep: Callable[[float], None] = time.sleep,
                    clock: Callable[[], float] = time.time,
-                   params: dict[str, str] | None = None) -> Iterator[tuple]:
+                   params: dict[str, str] | None = None,
+                   headers: dict[str, str] | None = None) -> Iterator[tuple]:
     """Yield (owner, repo, page, body, truncated) for every page of one endpoint."""
-    headers = {"Accept": "application/vnd.github+json", "X-GitHub-Api-Version": "2022-11-28"}
+    headers = dict(DEFAULT_HEADERS if headers is None else headers)
     if token:
         headers["Authorization"] = f"Bearer {token}"
     query = {"per_page": str(per_page), **(params or {})}
@@ -132,7 +136,7 @@ def _get_with_retries(transport, url, headers, sleep, clock) -> Response:
 def rest_paginated_scan(endpoints: DataFrame, base_url: str, transport=None,
                         token_env: str = "ISSUES_API_TOKEN", cap: int = 1000,
                         max_tasks: int = 8, params: dict[str, str] | None = None,
-                        scan_id: str = "") -> DataFrame:
+                        scan_id: str = "", headers: dict[str, str] | None = None) -> DataFrame:
     """Pages of every endpoint, fetched on executors (see the module notes).
 
     Columns: run_id (per endpoint and ``scan_id``), owner, repo, page, body,
@@ -147,7 +151,7 @@ def rest_paginated_scan(endpoints: DataFrame, base_url: str, transport=None,
             rows = []
             for owner, repo, per_page in zip(cols["owner"], cols["repo"], cols["per_page"]):
                 rows.extend(fetch_endpoint(transport, base_url, owner, repo, per_page or 100,
-                                           token, cap, params=params))
+                                           token, cap, params=params, headers=headers))
             yield pa.RecordBatch.from_pylist(
                 [dict(zip(("owner", "repo", "page", "body", "truncated"), r)) for r in rows],
                 schema=pa.schema([("owner", pa.string()), ("repo", pa.string()),
