@@ -36,3 +36,17 @@ def test_approx_top_labels_covers_frequent_names(spark, data_root):
             assert name in got
     for name, est in got.items():
         assert abs(est - exact[name]) <= 0.001 * n
+
+
+def test_label_pairs_by_hand(spark):
+    import json
+
+    # Made-up current rows: one issue repeats a label and has a nameless label.
+    def labels(*names):
+        return json.dumps([{"id": i, "name": n} for i, n in enumerate(names)])
+    rows = [(1, "r", labels("b", "a", "b", None)), (2, "r", labels("a", "b", "C")),
+            (3, "s", labels("a"))]
+    cur = spark.createDataFrame(rows, "id long, repository_url string, labels string")
+    got = {(r.repository_url, r.label_a, r.label_b): r.items
+           for r in er.label_cooccurrence(cur).collect()}
+    assert got == {("r", "a", "b"): 2, ("r", "C", "a"): 1, ("r", "C", "b"): 1}
