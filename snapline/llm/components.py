@@ -25,7 +25,7 @@ def components(edges: DataFrame) -> DataFrame:
         if roots is None:
             roots = step
         else:
-            later = step.withColumnsRenamed({"node": "root", "root": "next"})
+            later = step.select(F.col("node").alias("root"), F.col("root").alias("next"))
             roots = stored(roots.join(later, "root", "left")
                            .select("node", F.coalesce("next", "root").alias("root")), "roots")
         edges = stored(edges.join(step.withColumnsRenamed({"node": "a", "root": "x"}), "a")
