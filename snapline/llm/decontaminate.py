@@ -14,7 +14,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapline.llm.tables import documents, stored
@@ -119,6 +119,11 @@ def _candidates(wanted: Broadcast, size: int, window: int):
     return run
 
 
+def _row(doc_id: str, text_hash: Column | str) -> Column:
+    """Tells rows apart, also those with one doc_id or none."""
+    return F.struct(F.col(doc_id).cast("long").alias("doc_id"), text_hash).alias("row")
+
+
 _PLACES = ["row", "n_words", "at", "before", "key", "near"]
 
 
@@ -142,8 +147,7 @@ def item_hits(docs: DataFrame, items: DataFrame, window: int = WINDOW, shingle:
                     .groupBy("words").agg(F.min(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "key", "place")).alias("p"))
                     .filter("p.n > 0").select("words", "p.key", "p.place"), "item-prefixes")
     prefixes = spark.sparkContext.broadcast(shingle_filter(rarest.select("key")))
-    row = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
-    places = stored(docs.select(row.alias("row"), "text").mapInArrow(
+    places = stored(docs.select(_row("doc_id", F.xxhash64("text").alias("text_hash")), "text").mapInArrow(
         _candidates(prefixes, shingle, window),
         "row struct<doc_id: long, text_hash: long>, n_words long, at long, before int, key long, near array<long>"),
         "item-candidates")
@@ -169,6 +173,13 @@ def item_hits(docs: DataFrame, items: DataFrame, window: int = WINDOW, shingle:
             .withColumn("contaminated", F.expr(f"n_hit > 0 and {MIN_SHARE} * n_hit >= n_words")))
 
 
+def drop_contaminated(docs: DataFrame, items: DataFrame, **how) -> DataFrame:
+    """The rows that hold no more than the allowed share of benchmark words, with all their columns."""
+    tainted = item_hits(docs, items, **how).filter("contaminated").select(_row("doc_id", "text_hash"))
+    rows = docs.select(F.struct("*").alias("doc"), _row("doc_id", F.xxhash64("text").alias("text_hash")))
+    return rows.join(tainted, "row", "left_anti").select("doc.*")
+
+
 def run_decontaminate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the words and items it shares with the benchmark and whether that is too much."""
     hits = item_hits(documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
