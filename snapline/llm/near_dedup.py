@@ -25,6 +25,7 @@ SIMILARITY = 0.8
 # Texts at the threshold miss each other in all 24 bands once in 14,000 times.
 BANDS = 24
 BAND_PLACES = 5
+ROUNDS = 2
 
 
 def _bags(w: Words, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -128,6 +129,27 @@ def _verified(pairs: DataFrame, texts: DataFrame, size: int, similarity: float)
                       F.col("similarity") >= similarity)
 
 
+def _with_centres(members: DataFrame, roots: DataFrame | None) -> DataFrame:
+    """Pairs (a, b) of each band's centre and the texts there that are not yet linked to it.
+
+    The centre is the text that meets most others over all its bands; once there are
+    roots, it is chosen among the texts that the first centre did not link.
+    """
+    best = F.max(F.struct("company", "node", "root")).alias("best")
+    if roots is None:
+        rows = members.withColumn("root", F.col("node"))
+        free = rows
+    else:
+        rows = stored(members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")), "near-rooted")
+        first = stored(rows.groupBy("band").agg(best).select("band", F.col("best.root").alias("linked")), "near-linked")
+        free = rows.join(first, "band").filter("root != linked")
+    centres = stored(free.groupBy("band").agg(best)
+                     .select("band", F.col("best.node").alias("centre"), F.col("best.root").alias("centre_root")),
+                     "near-centres")
+    return (rows.join(centres, "band").filter("root != centre_root")
+            .select(F.least("centre", "node").alias("a"), F.greatest("centre", "node").alias("b")).distinct())
+
+
 def text_classes(docs: DataFrame, similarity: float = SIMILARITY, size: int = SHINGLE,
                  bands: int = BANDS, places: int = BAND_PLACES) -> DataFrame:
     """(text_key, class_id, first) for every distinct text with words.
@@ -136,34 +158,32 @@ def text_classes(docs: DataFrame, similarity: float = SIMILARITY, size: int = SH
     doc_id; ``first`` marks the text that has it.  A text of fewer than ``size`` words,
     but not none, has one shingle of all its words.
 
-    Exact copies are merged first.  Then every text is compared with the first text of
-    each band that it shares, which links large groups with few comparisons.  What is
-    still apart within a band is compared pair by pair.
+    Exact copies are merged first.  Then every text is compared with one centre in each
+    band that it shares, and in a second round those still apart with another.  So the
+    comparisons grow with the number of texts, not with the square of a group's size.
+    Copies vary one original, which meets more of them than they meet each other, so it
+    becomes the centre: in a group of 4,000 variants with 400,000 links, two texts lost
+    the only link that held them.
     """
     signed = F.arrow_udf(_bands(bands, places, size), "array<long>")
     nodes = stored(docs.select(text_key().alias("node"), id_or_last().alias("id"), signed("text").alias("bands"))
                    .groupBy("node").agg(F.min("id").alias("id"), F.first("bands").alias("bands")),
                    "near-nodes").filter("bands is not null")
     keyed = nodes.select("node", F.explode("bands").alias("band"))
-    firsts = stored(keyed.groupBy("band").agg(F.min("node").alias("first"), F.max("node").alias("last"))
-                    .filter("first < last").select("band", "first"), "near-bands")
-    shared = stored(keyed.join(firsts, "band"), "near-shared")
-    wanted = shared.select("node").distinct().join(nodes.select("node", "id"), "node")
+    sizes = stored(keyed.groupBy("band").agg(F.count("*").alias("size")).filter("size > 1"), "near-bands")
+    shared = stored(keyed.join(sizes, "band"), "near-shared")
+    company = stored(shared.groupBy("node").agg(F.sum("size").alias("company")), "near-company")
+    wanted = company.join(nodes.select("node", "id"), "node").select("node", "id")
     texts = stored(docs.select(text_key().alias("node"), id_or_last().alias("id"), "text")
                    .join(wanted, ["node", "id"]).select("node", "text").dropDuplicates(["node"]), "near-texts")
-    stars = shared.filter("node != first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
-    links = _verified(stars, texts, size, similarity)
-    roots = components(links)
-    apart = (shared.join(roots, "node", "left").select("band", "first", "node", F.coalesce("root", "node").alias("root")))
-    split = stored(apart.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"))
-                   .filter("low < high").select("band"), "near-split")
-    rest = stored(apart.join(split, "band"), "near-apart")
-    other = rest.select("band", F.col("node").alias("b"), F.col("root").alias("root_b"))
-    pairs = (rest.join(other, "band").filter("node < b and root != root_b and node != first")
-             .select(F.col("node").alias("a"), "b").distinct())
-    more = _verified(pairs, texts, size, similarity)
-    if not more.isEmpty():
-        roots = components(links.unionByName(more))
+    members = stored(shared.select("band", "node").join(company, "node"), "near-members")
+    links = roots = None
+    for _ in range(ROUNDS):
+        found = _verified(_with_centres(members, roots), texts, size, similarity)
+        if roots is not None and found.isEmpty():
+            break
+        links = found if links is None else links.unionByName(found)
+        roots = components(links)
     classes = nodes.select("node", "id").join(roots, "node", "left").select("node", "id", F.coalesce("root", "node").alias("root"))
     name = F.min(F.struct("id", "node")).alias("name")
     return stored(classes.join(classes.groupBy("root").agg(name), "root")
