@@ -73,7 +73,7 @@ def page_blocks(page: str) -> list[tuple[str, tuple[tuple[str, ...], ...], int]]
         if tag["end"]:
             close(name)
             continue
-        if name not in INLINE:
+        if name not in INLINE and name not in RAW:
             flush()
             if name not in VOID:
                 close("p", {"button", "td", "th", "table"})
