@@ -69,7 +69,7 @@ def _hint(path: tuple[tuple[str, ...], ...]) -> float:
 
 def _disguised(page: list[Block], rng: np.random.Generator) -> list[Block]:
     """The page with its hints exchanged for others of their kind, or without them."""
-    hidden = rng.random() < 0.3
+    hidden = rng.random() < 0.15
     swap = {w: "" if hidden else str(rng.choice(kind)) for kind in (MAIN, BESIDE) for w in kind}
     return [(text, tuple(tuple(swap.get(w, w) for w in element) for element in path), linked) for text, path, linked in page]
 

@@ -19,7 +19,7 @@ def page(i, cut=None):
 
 def test_extracts_articles_and_odd_pages(spark):
     rows = [(i, "u", page(i)[0]) for i in range(80)] + [(100, None, None), (101, "u", ""), (None, "u", page(1)[0]), (1, "u", page(1)[0])]
-    long = "<article>" + "".join(f"<p>{prose(5, 9000 + i)}.</p>" for i in range(3000)) + "</article><footer>end</footer>"
+    long = "<article>" + "".join(f"<p>{prose(12, 9000 + i)}.</p>" for i in range(3000)) + "</article><footer>end</footer>"
     frame = spark.createDataFrame(rows + [(102, "u", long)], "page_id long, url string, html string").selectExpr("*", "1 as text")
     out = extract_text(frame, steps=80).collect()
     assert len(out) == len(rows) + 1
