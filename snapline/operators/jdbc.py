@@ -26,44 +26,57 @@ def _props(spark: SparkSession, properties: dict[str, str]):
     return jprops
 
 
+def _quoted(name: str, quote: str = '"') -> str:
+    return quote + name.replace(quote, 2 * quote) + quote
+
+
+def replacement_sql(table: str, scratch: str, columns: list[str], partition_col: str,
+                    column_casts: dict[str, str] | None = None, quote: str = '"') -> tuple[str, str]:
+    """The delete and the insert of one replacement; every column name is quoted."""
+    names = [_quoted(c, quote) for c in columns]
+    values = [(column_casts or {}).get(c, "{}").format(n) for c, n in zip(columns, names)]
+    return (f"DELETE FROM {table} WHERE {_quoted(partition_col, quote)} = ?",
+            f"INSERT INTO {table} ({', '.join(names)}) SELECT {', '.join(values)} FROM {scratch}")
+
+
 def replace_partition_jdbc(spark: SparkSession, rows: DataFrame, url: str, table: str,
                            day: date, properties: dict[str, str] | None = None,
                            partition_col: str = "ingestion_date",
                            column_casts: dict[str, str] | None = None,
-                           write_partitions: int = 8) -> int:
+                           write_partitions: int = 8, quote: str = '"') -> int:
     """Replace ``table``'s rows of ``day`` with ``rows``; returns the inserted row count.
 
     ``column_casts`` maps a column to an SQL cast template applied in the
     insert, e.g. ``{"labels": "CAST({} AS jsonb)"}`` for a JSON column.
+    ``quote`` is the database's quote for names.  The scratch table is dropped
+    whether the load succeeds or fails.
     """
     if day is None:
         raise ValueError(f"{partition_col} must not be null")
     properties = dict(properties or {})
     scratch = f"{table}_load_{uuid.uuid4().hex[:10]}"
-    cols = rows.columns
-    rows.repartition(write_partitions).write.jdbc(url, scratch, mode="overwrite",
-                                                  properties=properties)
-    select_list = ", ".join((column_casts or {}).get(c, "{}").format(c) for c in cols)
+    delete_sql, insert_sql = replacement_sql(table, scratch, rows.columns, partition_col, column_casts, quote)
     jvm = spark.sparkContext._jvm
     conn = jvm.java.sql.DriverManager.getConnection(url, _props(spark, properties))
     try:
+        rows.repartition(write_partitions).write.jdbc(url, scratch, mode="overwrite", properties=properties)
         conn.setAutoCommit(False)
         try:
-            delete = conn.prepareStatement(f"DELETE FROM {table} WHERE {partition_col} = ?")
+            delete = conn.prepareStatement(delete_sql)
             delete.setDate(1, jvm.java.sql.Date.valueOf(day.isoformat()))
             delete.executeUpdate()
-            insert = conn.prepareStatement(
-                f"INSERT INTO {table} ({', '.join(cols)}) SELECT {select_list} FROM {scratch}")
-            inserted = insert.executeUpdate()
+            inserted = conn.prepareStatement(insert_sql).executeUpdate()
             conn.commit()
         except Exception:
             conn.rollback()
             raise
         finally:
             conn.setAutoCommit(True)
-            conn.createStatement().executeUpdate(f"DROP TABLE {scratch}")
     finally:
-        conn.close()
+        try:
+            conn.createStatement().executeUpdate(f"DROP TABLE IF EXISTS {scratch}")
+        finally:
+            conn.close()
     log.info("replaced %s=%s in %s with %d rows", partition_col, day, table, inserted)
     return int(inserted)
 

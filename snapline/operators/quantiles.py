@@ -18,6 +18,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window, functions as F
 
+from snapline.session import work_dir
+
 
 def exact_percentiles(df: DataFrame, group: str, value: str, percentiles: Sequence[float],
                       names: Sequence[str], partitions: int | None = None) -> DataFrame:
@@ -26,7 +28,11 @@ def exact_percentiles(df: DataFrame, group: str, value: str, percentiles: Sequen
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     vals = df.select(F.col(group).alias("_g"), F.col(value).cast("double").alias("_v")).where(
         F.col("_v").isNotNull())
-    ranked = vals.repartitionByRange(parts, "_g", "_v").withColumn("_pid", F.spark_partition_id())
+    # Ranges are drawn by sampling, so they are written once: both uses below then see the same ones.
+    path = work_dir(spark, "ranked-values")
+    (vals.repartitionByRange(parts, "_g", "_v").withColumn("_pid", F.spark_partition_id())
+     .write.parquet(path))
+    ranked = spark.read.schema("_g %s, _v double, _pid int" % vals.schema["_g"].dataType.simpleString()).parquet(path)
 
     counts = ranked.groupBy("_g", "_pid").agg(F.count(F.lit(1)).alias("_c"))
     before = Window.partitionBy("_g").orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

@@ -68,12 +68,10 @@ def page_fill_report(responses: DataFrame) -> DataFrame:
                 .agg(F.min_by("request_url", "request_seq").alias("_url"))
                 .select("run_id", query_param(F.col("_url"), "per_page").alias("per_page")))
     p = page_states(responses)
-    pages = (p.where(~F.col("run_failed") & (F.col("page") <= F.col("end_page")))
-             .select("run_id", "page", "end_page",
-                     F.json_array_length("body").cast("int").alias("records")))
-    return (pages.join(per_page, "run_id")
-            .where((F.col("page") < F.col("end_page"))
-                   & (F.col("records").isNull() | (F.col("records") < F.col("per_page"))))
+    records = responses.select("response_id", F.json_array_length("body").cast("int").alias("records"))
+    return (p.where(~F.col("run_failed") & (F.col("page") < F.col("end_page")))
+            .select("run_id", "page", "response_id").join(records, "response_id").join(per_page, "run_id")
+            .where(F.col("records").isNull() | (F.col("records") < F.col("per_page")))
             .select("run_id", "page", "per_page", "records"))
 
 

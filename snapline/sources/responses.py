@@ -7,7 +7,7 @@ when its final response is a 200, the run follows ``rel="next"`` links until
 there is none, ``cap`` pages are read or the log ends, and it fails on any
 other error status, a sixth rate-limited response or an unusable Retry-After.
 
-All rules are window expressions over one shuffle by ``run_id``.  A run holds
+All rules are window expressions over one shuffle of the responses' metadata by ``run_id``.  A run holds
 at most ``cap`` pages of at most six responses, so every window group is
 bounded by the cap, however large the log is.
 """
@@ -39,10 +39,9 @@ def rate_limit_waits(responses: DataFrame) -> DataFrame:
 def page_states(responses: DataFrame, cap: int = DEFAULT_PAGE_CAP) -> DataFrame:
     """One row per run and page with the page's outcome and the run's paging decision.
 
-    Columns: run_id, owner, repo, run_day, page, body, has_next, page_ok,
-    fail_status, end_page (last page the run reads), run_failed, truncated_end
-    (the run stops at ``end_page`` with a next link still present) and
-    capped (it stopped because ``cap`` pages were read).
+    Columns: run_id, owner, repo, run_day, page, response_id (its final
+    response), has_next, page_ok, fail_status, end_page (last page the run reads), run_failed and truncated_end
+    (the run stops at ``end_page`` with a next link still present).
     """
     rl = is_rate_limited(F.col("status"), F.col("ratelimit_remaining"))
     bad_wait = rl & F.col("retry_after").isNotNull() & ~retry_after_is_number(F.col("retry_after"))
@@ -58,13 +57,13 @@ def page_states(responses: DataFrame, cap: int = DEFAULT_PAGE_CAP) -> DataFrame:
          .withColumn("_first", F.min_by(F.struct("owner", "repo"), "request_seq").over(by_run)))
     pages = r.groupBy("run_id", "page").agg(
         F.first("run_day").alias("run_day"), F.first("_first").alias("_first"),
-        F.max_by(F.struct("status", "link", "body"), "request_seq").alias("_final"),
+        F.max_by(F.struct("status", "link", "response_id"), "request_seq").alias("_final"),
         F.min_by(F.col("_fail_status"), F.when(F.col("_fail"), F.col("request_seq")))
         .alias("_first_fail_status"),
         F.max(F.col("_fail").cast("int")).alias("_any_fail"))
     pages = pages.select(
         "run_id", F.col("_first.owner").alias("owner"), F.col("_first.repo").alias("repo"),
-        "run_day", "page", F.col("_final.body").alias("body"),
+        "run_day", "page", F.col("_final.response_id").alias("response_id"),
         has_next_link(F.col("_final.link")).alias("has_next"),
         ((F.col("_any_fail") == 0) & (F.col("_final.status") == 200)).alias("page_ok"),
         F.coalesce("_first_fail_status", F.col("_final.status")).alias("_status"))
@@ -82,9 +81,7 @@ def page_states(responses: DataFrame, cap: int = DEFAULT_PAGE_CAP) -> DataFrame:
              .withColumn("fail_status", F.max(F.when(F.col("page") == F.col("_fail_page"),
                                                       F.col("_status"))).over(run_w)))
     end_next = F.max(F.when(F.col("page") == F.col("end_page"), F.col("has_next"))).over(run_w)
-    return (pages.withColumn("truncated_end", F.coalesce(end_next, F.lit(False)))
-            .withColumn("capped", (F.col("end_page") >= cap) & F.col("truncated_end"))
-            .drop("_status"))
+    return pages.withColumn("truncated_end", F.coalesce(end_next, F.lit(False))).drop("_status")
 
 
 def fetch_issue_pages(responses: DataFrame, cap: int = DEFAULT_PAGE_CAP) -> DataFrame:
@@ -93,10 +90,13 @@ def fetch_issue_pages(responses: DataFrame, cap: int = DEFAULT_PAGE_CAP) -> Data
     ``truncated`` marks a run's last page when it still has a next link.
     """
     p = page_states(responses, cap)
-    return (p.where(~F.col("run_failed") & (F.col("page") <= F.col("end_page")))
-            .select("run_id", "owner", "repo", "page", "body",
-                    ((F.col("page") == F.col("end_page")) & F.col("truncated_end"))
-                    .alias("truncated")))
+    chosen = (p.where(~F.col("run_failed") & (F.col("page") <= F.col("end_page")))
+              .select("run_id", "owner", "repo", "page", "response_id",
+                      ((F.col("page") == F.col("end_page")) & F.col("truncated_end"))
+                      .alias("truncated")))
+    # Bodies join by response, which spreads the pages of a large run over many tasks.
+    return (chosen.join(responses.select("response_id", "body"), "response_id")
+            .select("run_id", "owner", "repo", "page", "body", "truncated"))
 
 
 def run_outcomes(responses: DataFrame, cap: int = DEFAULT_PAGE_CAP) -> DataFrame:
@@ -113,9 +113,9 @@ def run_outcomes(responses: DataFrame, cap: int = DEFAULT_PAGE_CAP) -> DataFrame
     runs = p.groupBy("run_id").agg(
         F.first("owner").alias("owner"), F.first("repo").alias("repo"),
         F.first("run_day").alias("run_day"), F.count_if(usable).alias("pages_ok"),
-        F.first("run_failed").alias("_failed"), F.first("capped").alias("_capped"),
+        F.first("run_failed").alias("_failed"), F.first("truncated_end").alias("_cut_off"),
         F.first("fail_status").alias("_fail_status"))
-    outcome = (F.when(F.col("_failed"), "failed").when(F.col("_capped"), "truncated")
+    outcome = (F.when(F.col("_failed"), "failed").when(F.col("_cut_off"), "truncated")
                .otherwise("complete"))
     return (runs.join(stats, "run_id")
             .select("run_id", "owner", "repo", "run_day", "requests", "pages_ok", "rate_limited",
@@ -208,11 +208,11 @@ RUN_OUTCOMES_SQL = "WITH" + _PAGES + """,
 st AS (SELECT run_id, count(*) AS requests, count(*) FILTER (WHERE rl) AS rate_limited,
          coalesce(sum(CASE WHEN rl THEN wait_seconds END), 0.0) AS total_wait FROM wv GROUP BY 1),
 o AS (SELECT run_id, bool_or(run_failed) AS failed, max(fail_status) AS fail_status,
-        bool_or(end_page >= 1000 AND end_next) AS capped,
+        coalesce(bool_or(end_next), false) AS cut_off,
         count(*) FILTER (WHERE page <= end_page AND ok AND (fail_page IS NULL OR page < fail_page))
           AS pages_ok
       FROM ee GROUP BY 1)
 SELECT o.run_id, owner, repo, run_day, requests, pages_ok, rate_limited, total_wait,
-       CASE WHEN failed THEN 'failed' WHEN capped THEN 'truncated' ELSE 'complete' END AS outcome,
+       CASE WHEN failed THEN 'failed' WHEN cut_off THEN 'truncated' ELSE 'complete' END AS outcome,
        CAST(CASE WHEN failed THEN fail_status END AS INTEGER) AS failure_status
 FROM o JOIN st USING (run_id) JOIN runs USING (run_id)"""

@@ -11,8 +11,10 @@ the batch paging rules:
   Retry-After or a sixth rate-limited response) or has stopped (a page
   without a next link, or the page cap);
 * a run still waiting for a retry or for its next page stays pending;
-* when the input ends, ``flush`` finishes the pending runs as the log left
-  them (a run whose log just ends keeps the pages it has).
+* when the input ends, ``flush`` lands the pending runs as the log left them
+  (a run whose log just ends keeps the pages it has).  They stay pending, so
+  if more responses arrive later the runs go on, and what the flush landed
+  no longer counts.
 
 A finished run that did not fail and whose records all pass the contract is
 conformed and written to the raw layer under its run day, with its run,
@@ -40,7 +42,7 @@ from snapline.sources.responses import DEFAULT_PAGE_CAP, fetch_issue_pages, page
 from snapline.sources.tables import table_path
 from snapline.streaming.common import parquet_stream, run_to_end, write_batch
 
-# Batch number used for the end-of-input flush.
+# A flush after micro-batch n writes its output as batch FLUSH_BATCH + n.
 FLUSH_BATCH = 1 << 40
 
 _LEDGER_SCHEMA = "run_id long, run_day date, failed boolean, _batch long"
@@ -48,7 +50,7 @@ _LEDGER_SCHEMA = "run_id long, run_day date, failed boolean, _batch long"
 
 def _read_or_empty(spark: SparkSession, root: str, schema: str) -> DataFrame:
     if table_exists(spark, root):
-        return spark.read.parquet(root)
+        return spark.read.schema(schema).parquet(root)
     return spark.createDataFrame([], schema)
 
 
@@ -101,8 +103,9 @@ def land_finished(spark: SparkSession, responses: DataFrame, state_root: str, ra
     ledger_root = os.path.join(state_root, "ledger")
     pending_root = os.path.join(state_root, "pending")
     ledger = _read_or_empty(spark, ledger_root, _LEDGER_SCHEMA)
-    open_runs = responses.join(ledger.where(F.col("_batch") != batch_id).select("run_id"),
-                               "run_id", "left_anti")
+    # Runs that a flush landed are still open.
+    earlier = ledger.where((F.col("_batch") != batch_id) & (F.col("_batch") < FLUSH_BATCH))
+    open_runs = responses.join(earlier.select("run_id"), "run_id", "left_anti")
     write_batch(finished_runs(open_runs, cap, final), ledger_root, batch_id)
     done = _read_or_empty(spark, ledger_root, _LEDGER_SCHEMA).where(F.col("_batch") == batch_id)
     ok_runs = done.where(~F.col("failed")).select("run_id", "run_day")
@@ -148,14 +151,16 @@ def start_land_responses(spark: SparkSession, source: str, raw_root: str, state_
 
 def flush(spark: SparkSession, raw_root: str, state_root: str, schema,
           cap: int = DEFAULT_PAGE_CAP) -> None:
-    """End of input: settle every pending run as its log stands."""
-    pending_root = os.path.join(state_root, "pending")
-    versions = [v for v in _batch_versions(spark, pending_root) if v < FLUSH_BATCH]
-    if versions:
-        pending = _pending_version(spark, pending_root, versions[-1], schema)
-        if pending is not None:
-            land_finished(spark, pending, state_root, raw_root, FLUSH_BATCH, final=True,
-                          cap=cap)
+    """End of input so far: land every pending run as its log stands."""
+    last = _last_batch(spark, state_root)
+    pending = _pending_version(spark, os.path.join(state_root, "pending"), last, schema)
+    if pending is not None:
+        land_finished(spark, pending, state_root, raw_root, FLUSH_BATCH + last, final=True, cap=cap)
+
+
+def _last_batch(spark: SparkSession, state_root: str) -> int | None:
+    """The newest micro-batch that brought responses."""
+    return max(_batch_versions(spark, os.path.join(state_root, "incoming")), default=None)
 
 
 def landed_schema():
@@ -168,10 +173,15 @@ def landed_schema():
     return T.StructType(fields)
 
 
-def read_landed(spark: SparkSession, raw_root: str) -> DataFrame:
-    """Landed records keyed by run, page and position; nested fields as JSON text."""
+def read_landed(spark: SparkSession, raw_root: str, state_root: str) -> DataFrame:
+    """Landed records keyed by run, page and position; nested fields as JSON text.
+
+    Of the flushes only one made since the last micro-batch counts.
+    """
     if table_exists(spark, raw_root):
-        df = spark.read.schema(landed_schema()).parquet(raw_root)
+        flushed = FLUSH_BATCH + (_last_batch(spark, state_root) or 0)
+        df = (spark.read.schema(landed_schema()).parquet(raw_root)
+              .where((F.col("_batch") < FLUSH_BATCH) | (F.col("_batch") == flushed)))
     else:
         df = spark.createDataFrame([], landed_schema())
     return structs_as_json(df.select("run_id", "page", "pos", *ISSUE_FIELDS,
@@ -187,4 +197,4 @@ def run_stream_land_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     run_to_end(start_land_responses(spark, source, raw_root, state,
                                     os.path.join(base, "checkpoint")))
     flush(spark, raw_root, state, spark.read.parquet(source).schema)
-    return read_landed(spark, raw_root)
+    return read_landed(spark, raw_root, state)

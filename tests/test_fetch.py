@@ -73,7 +73,7 @@ def test_run_outcomes_by_hand(spark):
         ("failed", 429, 6, 62.0)
     assert (out[2].outcome, out[2].failure_status, out[2].pages_ok) == ("failed", 429, 1)
     assert (out[3].outcome, out[3].pages_ok) == ("truncated", 2)
-    assert (out[4].outcome, out[4].pages_ok) == ("complete", 1)
+    assert (out[4].outcome, out[4].pages_ok) == ("truncated", 1)  # a next link remains
     assert (out[5].outcome, out[5].pages_ok) == ("complete", 2)
     pages = {(r.run_id, r.page): r.truncated for r in rs.fetch_issue_pages(log, cap=2).collect()}
     assert pages == {(3, 1): False, (3, 2): True, (4, 1): True, (5, 1): False, (5, 2): False}

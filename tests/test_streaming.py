@@ -1,6 +1,8 @@
 """Streaming jobs end equal to their batch counterparts, across restarts."""
 
+import json
 import os
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from snapline.streaming import latest_state as ls
 from snapline.streaming import rate_monitor as rm
 from snapline.streaming.common import run_to_end
 from tests.oracle import assert_same, spark_rows
+from tests.test_validate import _issue
 
 
 def _split(df, folder, key, parts):
@@ -86,7 +89,7 @@ def test_land_stream_equals_batch_across_restart(spark, data_root, tmp_path):
         pending = spark.read.parquet(os.path.join(state, "pending", f"_batch={versions[-1]}"))
         assert pending.count() < responses.count()
     lr.flush(spark, raw_root, state, responses.schema)
-    got = lr.read_landed(spark, raw_root)
+    got = lr.read_landed(spark, raw_root, state)
     want = _batch_landing(responses)
     json_cols = tuple(c for c in ("user", "labels", "assignees", "milestone", "assignee",
                                   "issue_field_values", "type", "pull_request", "closed_by",
@@ -96,3 +99,27 @@ def test_land_stream_equals_batch_across_restart(spark, data_root, tmp_path):
     _, want_rows = spark_rows(want.select(*cols), json_cols)
     assert sum(got_rows.values()) > 0
     assert got_rows == want_rows
+
+
+def _log(spark, rows):
+    """Made-up responses (response_id, run_id, page, next page there)."""
+    link = '<https://api.example/x?page=9>; rel="next"'
+    body = lambda i: json.dumps([_issue(id=i, number=i)])
+    return spark.createDataFrame(
+        [(i, run, "acme", "widgets", "https://api.example/x", page, page, 1, datetime(2026, 1, 15, 12, 0, page), 200, None, "9", None,
+          link if more else None, body(i)) for i, run, page, more in rows],
+        "response_id long, run_id long, owner string, repo string, request_url string, request_seq int, page int, attempt int, "
+        "requested_at timestamp, status int, retry_after string, ratelimit_remaining string, ratelimit_reset long, link string, body string")
+
+
+def test_run_open_at_first_batch_and_flush_goes_on_after_restart(spark, tmp_path):
+    watched, raw_root, state, cp = (str(tmp_path / n) for n in ("in", "raw", "state", "cp"))
+    first, second = _log(spark, [(1, 7, 1, True)]), _log(spark, [(2, 7, 2, True), (3, 8, 1, False)])
+    last = _log(spark, [(4, 7, 3, False)])
+    seen = []
+    for part in (first, second, last):
+        part.coalesce(1).write.mode("append").parquet(watched)
+        run_to_end(lr.start_land_responses(spark, watched, raw_root, state, cp))
+        lr.flush(spark, raw_root, state, part.schema)
+        seen.append(sorted(r.id for r in lr.read_landed(spark, raw_root, state).collect()))
+    assert seen == [[1], [1, 2, 3], [1, 2, 3, 4]]
