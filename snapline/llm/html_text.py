@@ -122,8 +122,11 @@ def extract_text(pages: DataFrame, most_pages: int = MOST_PAGES, steps: int = ST
     any length are read whole.  Repeated rows give one text each; other columns stay in
     ``page``.
     """
-    sample = (pages.filter("length(html) > 0").select("page_id", "html")
-              .orderBy(F.xxhash64("page_id"), "page_id", F.xxhash64("html")).limit(most_pages).select("html").collect())
+    filled = pages.filter("length(html) > 0").select("page_id", "html")
+    chosen = filled.select("page_id").distinct().orderBy(F.xxhash64("page_id"), "page_id").limit(most_pages)
+    # Only ids are sorted, so the driver gets no more pages than it learns from.
+    sample = (filled.join(F.broadcast(chosen), "page_id").groupBy("page_id").agg(F.min("html").alias("html"))
+              .orderBy("page_id").collect())
     model = train([row.html for row in sample], steps)
 
     def read(column: pa.Array) -> pa.Array:
