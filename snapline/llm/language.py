@@ -114,7 +114,8 @@ def train_language(docs: DataFrame, most_per_language: int = MOST_PER_LANGUAGE,
               .withColumn("n", F.row_number().over(order)).filter(F.col("n") <= most_per_language)
               .select("doc_id", "lang").distinct())
     # A few documents of each language, whatever the size of the table.
-    rows = docs.select("doc_id", "lang", "text").join(F.broadcast(chosen), ["doc_id", "lang"]).orderBy("doc_id", "lang", "text").toArrow()
+    rows = (docs.select("doc_id", "lang", "text").join(F.broadcast(chosen), ["doc_id", "lang"])
+            .groupBy("doc_id", "lang").agg(F.min("text").alias("text")).orderBy("doc_id", "lang").toArrow())
     return train(rows["text"].combine_chunks(), rows["lang"].to_pylist(), steps) if len(rows) else None
 
 

@@ -124,7 +124,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, most_per_class: int = MOS
               for kind in (0, 1)]
     sample = chosen[0].union(chosen[1])  # small whatever the size of the tables
     rows = (docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-            .orderBy("doc_id", "toxic", "text").limit(2 * most_per_class).toArrow())
+            .groupBy("doc_id", "toxic").agg(F.min("text").alias("text")).orderBy("doc_id", "toxic").toArrow())
     if not len(rows):
         return np.zeros(1 << BUCKET_BITS, np.float32), 0.0
     return train(rows["text"].combine_chunks(), rows["toxic"].to_numpy())
