@@ -35,7 +35,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from snapline.functions.http import MAX_RETRIES, NUMBER_PATTERN
 
-PAGES_SCHEMA = "owner string, repo string, page int, body string, truncated boolean"
+PAGES_SCHEMA = "owner string, repo string, page int, body string, truncated boolean, failure string"
 
 _NEXT = re.compile(r'<([^>]+)>\s*;\s*rel="?next"?')
 
@@ -136,27 +136,37 @@ def _get_with_retries(transport, url, headers, sleep, clock) -> Response:
 def rest_paginated_scan(endpoints: DataFrame, base_url: str, transport=None,
                         token_env: str = "ISSUES_API_TOKEN", cap: int = 1000,
                         max_tasks: int = 8, params: dict[str, str] | None = None,
-                        scan_id: str = "", headers: dict[str, str] | None = None) -> DataFrame:
+                        scan_id: str = "", headers: dict[str, str] | None = None,
+                        report_failures: bool = False) -> DataFrame:
     """Pages of every endpoint, fetched on executors (see the module notes).
 
     Columns: run_id (per endpoint and ``scan_id``), owner, repo, page, body,
-    truncated.
+    truncated, failure.  A page that cannot be fetched fails the scan.  With
+    ``report_failures`` its endpoint ends with a row of page 0 that gives the
+    reason in ``failure`` instead; the pages before it are then incomplete.
+    Each page leaves its task before the next is fetched.
     """
     transport = transport or UrllibTransport()
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         token = os.environ.get(token_env)
+        schema = pa.schema([("owner", pa.string()), ("repo", pa.string()), ("page", pa.int32()),
+                            ("body", pa.string()), ("truncated", pa.bool_()), ("failure", pa.string())])
+
+        def row(*values) -> pa.RecordBatch:
+            return pa.RecordBatch.from_pylist([dict(zip(schema.names, values))], schema=schema)
+
         for batch in batches:
             cols = batch.to_pydict()
-            rows = []
             for owner, repo, per_page in zip(cols["owner"], cols["repo"], cols["per_page"]):
-                rows.extend(fetch_endpoint(transport, base_url, owner, repo, per_page or 100,
-                                           token, cap, params=params, headers=headers))
-            yield pa.RecordBatch.from_pylist(
-                [dict(zip(("owner", "repo", "page", "body", "truncated"), r)) for r in rows],
-                schema=pa.schema([("owner", pa.string()), ("repo", pa.string()),
-                                  ("page", pa.int32()), ("body", pa.string()),
-                                  ("truncated", pa.bool_())]))
+                try:
+                    for page in fetch_endpoint(transport, base_url, owner, repo, per_page or 100,
+                                               token, cap, params=params, headers=headers):
+                        yield row(*page, None)
+                except FetchFailed as exc:
+                    if not report_failures:
+                        raise
+                    yield row(owner, repo, 0, None, False, str(exc))
 
     spread = endpoints.select("owner", "repo", F.col("per_page").cast("int")).repartition(
         max_tasks, "owner", "repo")

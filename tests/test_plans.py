@@ -7,7 +7,8 @@ from snapline.operators.sinks import write_raw_partition
 from snapline.operators.validate import validate_issue_pages
 from snapline.plans import history, staging
 from snapline.sources.raw import read_raw_layer, read_raw_partition
-from snapline.sources.responses import fetch_issue_pages
+from snapline.sources.pages import page_records
+from snapline.sources.responses import fetch_issue_pages, run_outcomes
 
 PYTHON_NODES = ("PythonUDF", "BatchEvalPython", "ArrowEvalPython", "MapInArrow", "MapInPandas",
                 "FlatMapGroupsInPandas")
@@ -60,3 +61,17 @@ def test_snapshots_are_reduced_before_their_shuffle(spark, small_dir):
         assert plan.count("Exchange hashpartitioning") == 2
         first_exchange = plan.rindex("Exchange hashpartitioning")
         assert "Partial" in plan[first_exchange:]
+
+
+def test_paging_rules_read_no_bodies(spark, small_dir):
+    log = spark.read.parquet(f"{small_dir}/api_responses.parquet")
+    assert "body" not in _plan(run_outcomes(log))
+    schemas = [line.split("ReadSchema: ")[1] for line in _plan(fetch_issue_pages(log)).split("\n") if "ReadSchema" in line]
+    assert len(schemas) == 2 and "struct<response_id:bigint,body:string>" in schemas
+    assert sum("body" in s for s in schemas) == 1
+
+
+def test_each_body_is_parsed_once(spark, small_dir):
+    log = spark.read.parquet(f"{small_dir}/api_responses.parquet")
+    plan = page_records(fetch_issue_pages(log))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.lower().count("parse_json") + plan.count("parseJson") == 1

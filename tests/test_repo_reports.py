@@ -36,7 +36,10 @@ def test_report_matches_sql(spark, data_root, folder, name, run, sql):
     assert_same(run(spark, d), d, sql)
 
 
-def test_exact_percentiles_on_a_skewed_group(spark):
+@pytest.mark.parametrize("reuse", ["true", "false"])
+def test_exact_percentiles_on_a_skewed_group(spark, reuse):
+    """Made-up values; the ranks must not depend on Spark computing a shuffle only once."""
+    spark.conf.set("spark.sql.exchange.reuse", reuse)
     import random
 
     from snapline.operators.quantiles import exact_percentiles
@@ -58,3 +61,4 @@ def test_exact_percentiles_on_a_skewed_group(spark):
             exact = vals[lo] + (vals[hi] - vals[lo]) * (pos - lo)
             assert abs(exact - want) < 1e-9
         assert got[g][0] == n
+    spark.conf.unset("spark.sql.exchange.reuse")

@@ -108,3 +108,24 @@ def test_scanned_pages_land(spark, tmp_path):
                                                          scan_id="2026-01-15"),
                                 str(tmp_path / "pages"))
     assert ingest.land_pages(spark, pages, str(tmp_path / "raw"), "2026-01-15") == 2
+
+
+def test_from_repository_list_to_staging(spark, tmp_path):
+    """One made-up repository is fine, one answers with an error, one holds a broken record."""
+    from datetime import datetime
+
+    from snapline.plans import ingest
+    from tests.test_validate import _issue
+    url = lambda repo: f"{BASE}/repos/acme/{repo}/issues?per_page=100"
+    more = f'<{BASE}/next>; rel="next"'
+    script = {url("good"): [ok([_issue(id=1, number=1)], more)] * 2, f"{BASE}/next": [ok([_issue(id=2, number=2)])] * 2,
+              url("down"): [rest.Response(500, {}, "{}")] * 2, url("odd"): [ok([_issue(id=3, number=3, state="merged")])] * 2}
+    eps = spark.createDataFrame([(1, " ACME", "good", None), (2, "acme", "down", 100), (3, "acme", "odd", 100), (4, "acme", "good", 5)],
+                                "endpoint_id long, owner string, repo string, per_page int")
+    args = (eps, BASE, str(tmp_path / "raw"), str(tmp_path / "wh"), "2026-01-15", datetime(2026, 1, 16), Scripted(script))
+    for _ in range(2):
+        result = ingest.ingest_endpoints(spark, *args)
+        assert sorted(r.issue_id for r in result.staging.collect()) == [1, 2]
+        assert (result.landed_rows, result.loaded_rows) == (2, 2)
+        assert {r.repo: r.reason for r in result.rejected_endpoints.collect()} == {
+            "down": f"status 500 for {url('down')}", "odd": "1 records break the contract"}
