@@ -9,8 +9,9 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job assumes: UTC wall clock for timestamp parsing and date
-# truncation, ANSI casts (a bad cast is an error, not a silent null) and
-# adaptive execution for runtime coalescing and skew handling.
+# truncation, ANSI casts (a bad cast is an error, not a silent null),
+# adaptive execution for runtime coalescing and skew handling, and streaming
+# state on disk, since the state of every issue outgrows an executor's heap.
 REQUIRED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
@@ -18,6 +19,8 @@ REQUIRED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
