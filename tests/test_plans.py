@@ -1,6 +1,5 @@
 """Physical-plan properties the jobs rely on at scale."""
 
-
 from snapline.operators.conform import conform_records
 from snapline.operators.sinks import write_raw_partition
 from snapline.operators.validate import validate_issue_pages
