@@ -6,14 +6,15 @@ signatures find the candidates: each shingle starts a Poisson process for every
 doubling of its count, and a signature keeps the earliest event in each of its
 places, so that two texts agree in a place with the probability of their
 similarity.  Texts that agree in a whole band meet, and their similarity is
-then computed exactly.
+then computed exactly.  Where a band holds several classes, the texts still apart are
+joined on their rarest shingles, which finds all near copies among them.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from snapline.llm.components import components
@@ -116,6 +117,19 @@ def _similarity(size: int):
     return run
 
 
+def _occurrences(size: int):
+    """A hash for every occurrence of a shingle, so that the texts' bags become sets."""
+    def run(texts: pa.Array) -> pa.Array:
+        out, ends = [np.zeros(0, np.int64)], [np.zeros(1, np.int64)]
+        for start, stop in blocks(texts):
+            text, keys, counts = _bags(words(texts.slice(start, stop - start)), size)
+            turn = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+            out.append(mix(np.repeat(keys, counts) + turn.astype(np.uint64) * np.uint64(0xD1342543DE82EF95)).view(np.int64))
+            ends.append(ends[-1][-1] + np.cumsum(np.bincount(text, counts, stop - start).astype(np.int64)))
+        return pa.ListArray.from_arrays(pa.array(np.concatenate(ends).astype(np.int32)), pa.array(np.concatenate(out)))
+    return run
+
+
 def text_key():
     """Texts are the nodes: exact copies are one node from the start."""
     return F.unhex(F.md5("text"))
@@ -150,6 +164,40 @@ def _with_centres(members: DataFrame, roots: DataFrame | None) -> DataFrame:
             .select(F.least("centre", "node").alias("a"), F.greatest("centre", "node").alias("b")).distinct())
 
 
+def _still_apart(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """(node, root) of the texts in bands where the rounds can have left two texts uncompared."""
+    rows = stored(members.join(roots, "node", "left").select("band", "node", F.coalesce("root", "node").alias("root")), "near-rooted")
+    mixed = (rows.groupBy("band").agg(F.count("*").alias("size"), F.min("root").alias("low"), F.max("root").alias("high"))
+             .filter((F.col("size") > ROUNDS + 1) & (F.col("low") != F.col("high"))).select("band"))
+    return stored(rows.join(mixed, "band").select("node", "root").distinct(), "near-apart")
+
+
+def _rare_pairs(apart: DataFrame, texts: DataFrame, size: int, similarity: float) -> DataFrame:
+    """Pairs (a, b) with different roots, among them all whose similarity is high enough.
+
+    Each text's shingles are put in one common order, the rarest first.  After the first
+    one that two texts share, the shorter rest must still hold all other shared ones.
+    So it stands near the front of both, and what a whole family shares seldom counts.
+    """
+    split = F.arrow_udf(_occurrences(size), "array<long>")
+    held = stored(apart.join(texts, "node").select("node", "root", split("text").alias("held")), "near-held")
+    each = held.select("node", "root", F.size("held").alias("total"), F.explode("held").alias("shingle"))
+    spread = each.groupBy("shingle").agg(F.count("*").alias("texts"))
+    place = F.row_number().over(Window.partitionBy("node").orderBy("texts", "shingle"))
+    # Of two near copies, the longer shares this part of its shingles at least, and the shorter ``half`` of both together.
+    half, slack = similarity / (1 + similarity), 1e-6
+    front = stored(each.join(spread, "shingle").withColumn("place", place)
+                   .filter((F.col("texts") > 1) & (F.col("place") <= F.col("total") * (1 - similarity) + 1 + slack))
+                   .select("shingle", "node", "root", "total", "place"), "near-front")
+    short = (front.filter(F.col("place") <= F.col("total") * (1 - 2 * half) + 1 + slack)
+             .select("shingle", *[F.col(c).alias(f"{c}_a") for c in ("node", "root", "total", "place")]))
+    rest = F.least(F.col("total_a") - F.col("place_a"), F.col("total") - F.col("place")) + 1
+    return stored(short.join(front, "shingle")
+                  .filter((F.col("root_a") != F.col("root")) & (F.col("total_a") <= F.col("total"))
+                          & (rest + slack >= (F.col("total_a") + F.col("total")) * half))
+                  .select(F.least("node_a", "node").alias("a"), F.greatest("node_a", "node").alias("b")).distinct(), "near-rare")
+
+
 def text_classes(docs: DataFrame, similarity: float = SIMILARITY, size: int = SHINGLE,
                  bands: int = BANDS, places: int = BAND_PLACES) -> DataFrame:
     """(text_key, class_id, first) for every distinct text with words.
@@ -159,11 +207,10 @@ def text_classes(docs: DataFrame, similarity: float = SIMILARITY, size: int = SH
     but not none, has one shingle of all its words.
 
     Exact copies are merged first.  Then every text is compared with one centre in each
-    band that it shares, and in a second round those still apart with another.  So the
-    comparisons grow with the number of texts, not with the square of a group's size.
-    Copies vary one original, which meets more of them than they meet each other, so it
-    becomes the centre: in a group of 4,000 variants with 400,000 links, two texts lost
-    the only link that held them.
+    band that it shares, and in a second round those still apart with another.  Copies
+    vary one original, which meets more of them than they meet each other, so it becomes
+    the centre and most classes are whole after few comparisons.  Last, the texts of
+    bands that still hold several classes are compared wherever they can be near copies.
     """
     signed = F.arrow_udf(_bands(bands, places, size), "array<long>")
     nodes = stored(docs.select(text_key().alias("node"), id_or_last().alias("id"), signed("text").alias("bands"))
@@ -184,6 +231,9 @@ def text_classes(docs: DataFrame, similarity: float = SIMILARITY, size: int = SH
             break
         links = found if links is None else links.unionByName(found)
         roots = components(links)
+    late = _verified(_rare_pairs(_still_apart(members, roots), texts, size, similarity), texts, size, similarity)
+    if not late.isEmpty():
+        roots = components(links.unionByName(late))
     classes = nodes.select("node", "id").join(roots, "node", "left").select("node", "id", F.coalesce("root", "node").alias("root"))
     name = F.min(F.struct("id", "node")).alias("name")
     return stored(classes.join(classes.groupBy("root").agg(name), "root")

@@ -47,6 +47,15 @@ def test_large_group_of_variants_is_one_class(spark):
     assert {r.class_id for r in found.collect()} == {0}
 
 
+def test_pairs_in_a_family_with_a_shared_passage(spark):
+    """Members are 0.75 alike, the two of a pair 0.83, so bands hold many classes."""
+    passage = prose(430, 10)
+    rows = [(i, f"{passage} {prose(24, 1000 + i // 2)} {prose(46, 2000 + i)}") for i in range(160)]
+    frame = docs(spark, rows)
+    found = frame.select("doc_id", text_key().alias("text_key")).join(text_classes(frame), "text_key").collect()
+    assert {r.doc_id: r.class_id for r in found} == {i: i - i % 2 for i in range(160)}
+
+
 def test_empty_table(spark):
     assert drop_copies(docs(spark, [])).collect() == []
 
