@@ -1,14 +1,16 @@
 """Find the licence of every file of a source tree.
 
-A file's own notice wins: the lines that speak of licensing, or all of a licence file
-without such lines.
-Notices are compared with known wordings by the cosine of their TF-IDF word vectors.
+A file's own notice wins: the passage that is most like a known wording or licence text,
+by the cosine of their TF-IDF word vectors.  Of a licence file the whole text is compared
+too.
 A file without a recognised notice takes the licence of the nearest directory above it
 that has a licence file.
 """
 
 from __future__ import annotations
 
+from importlib.resources import files as resources
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,8 +44,9 @@ LICENCE_FILE = r"(?i)^(un)?(licen[cs]e|copying)([.-][^/]*)?$"
 
 
 def known_wordings(spark: SparkSession) -> DataFrame:
-    """(license, wording) of the licences listed here."""
-    rows = F.array(*[F.struct(F.lit(name).alias("license"), F.lit(text).alias("wording")) for name, text in WORDINGS])
+    """(license, wording) of the licences listed here and of the full texts in licence_texts."""
+    full = [(f.name.removesuffix(".txt"), f.read_text("utf-8")) for f in resources("snapline.llm").joinpath("licence_texts").iterdir()]
+    rows = F.array(*[F.struct(F.lit(name).alias("license"), F.lit(text).alias("wording")) for name, text in WORDINGS + sorted(full)])
     return spark.range(1).select(F.inline(rows))
 
 
@@ -54,6 +57,23 @@ def _speaks_of_licensing(text: Column) -> Column:
     return found
 
 
+def _passages(text: Column) -> Column:
+    """What may be a notice: runs of lines that speak of licensing, the paragraphs with such
+    lines, and all from the first of these paragraphs to the last."""
+    gap = r"\n[^\p{L}\p{N}\n]*(?=\n)"
+    lines = F.transform(F.split(text, "\n"), lambda x: F.when(_speaks_of_licensing(x), x).otherwise(""))
+    runs = F.filter(F.split(F.array_join(lines, "\n"), gap), _speaks_of_licensing)
+    paragraphs = F.split(text, gap)
+    speaks = F.transform(paragraphs, _speaks_of_licensing)
+    first, after = F.array_position(speaks, True), F.array_position(F.reverse(speaks), True)
+    span = F.array_join(F.slice(paragraphs, first.cast("int"), (F.size(speaks) - after - first + 2).cast("int")), "\n")
+    return F.concat(runs, F.filter(paragraphs, _speaks_of_licensing), F.array(span))
+
+
+def _digest(text: str) -> Column:
+    return F.unhex(F.md5(text))
+
+
 def _words(text: str) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"[a-z0-9]+(?:\.[0-9]+)*"), F.lit(0))
 
@@ -64,14 +84,14 @@ def match_notices(notices: DataFrame, wordings: DataFrame, least: float = LEAST_
     ``wordings`` holds license and wording.  Words weigh more the fewer texts have them.
     Of equally similar licences the first by name is taken.
     """
-    asked = notices.select(F.col("notice").alias("text")).distinct()
-    known = wordings.select(F.col("wording").alias("text"), "license").distinct()
+    asked = notices.select(_digest("notice").alias("id"), F.col("notice").alias("text")).distinct()
+    known = wordings.select(_digest("wording").alias("id"), F.col("wording").alias("text"), "license").distinct()
     texts = asked.count() + known.count()
 
     def counts(df: DataFrame, *keys: str) -> DataFrame:
         return df.select(*keys, F.explode(_words("text")).alias("word")).groupBy(*keys, "word").agg(F.count("*").alias("n"))
 
-    asked_words, known_words = counts(asked, "text"), counts(known, "text", "license")
+    asked_words, known_words = counts(asked, "id"), counts(known, "id", "license")
     rarity = stored(asked_words.select("word").union(known_words.select("word")).groupBy("word")
                     .agg((F.log((1.0 + texts) / (1 + F.count("*"))) + 1).alias("rarity")), "word-rarity")
 
@@ -80,12 +100,12 @@ def match_notices(notices: DataFrame, wordings: DataFrame, least: float = LEAST_
         lengths = weighed.groupBy(*keys).agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("length"))
         return weighed.join(lengths, list(keys)).select(*keys, "word", (F.col("weight") / F.col("length")).alias("part"))
 
-    wordings_parts = (vectors(known_words, "text", "license")
-                      .select("word", "license", F.col("text").alias("wording"), F.col("part").alias("known_part")))
-    return (vectors(asked_words, "text").join(wordings_parts, "word").groupBy("text", "license", "wording")
+    wordings_parts = (vectors(known_words, "id", "license")
+                      .select("word", "license", F.col("id").alias("wording"), F.col("part").alias("known_part")))
+    return (vectors(asked_words, "id").join(wordings_parts, "word").groupBy("id", "license", "wording")
             .agg(F.sum(F.col("part") * F.col("known_part")).alias("similarity")).filter(F.col("similarity") >= least)
-            .groupBy(F.col("text").alias("notice")).agg(F.min(F.struct(-F.col("similarity"), "license")).alias("best"))
-            .select("notice", "best.license", (-F.col("best.col1")).alias("similarity")))
+            .groupBy("id").agg(F.min(F.struct(-F.col("similarity"), "license")).alias("best")).join(asked, "id")
+            .select(F.col("text").alias("notice"), "best.license", (-F.col("best.col1")).alias("similarity")))
 
 
 def scan_licenses(files: DataFrame, wordings: DataFrame | None = None, least: float = LEAST_SIMILARITY) -> DataFrame:
@@ -100,15 +120,18 @@ def scan_licenses(files: DataFrame, wordings: DataFrame | None = None, least: fl
     wordings = known_wordings(files.sparkSession) if wordings is None else wordings
     name, whole = F.element_at(F.split("path", "/"), -1), F.col("text")
     is_licence = F.coalesce(name.rlike(LICENCE_FILE), F.lit(False))
-    lines = F.when(_speaks_of_licensing(whole),
-                   F.array_join(F.filter(F.split(whole, "\n"), _speaks_of_licensing), "\n"))
+    passages = F.when(_speaks_of_licensing(whole), _passages(whole))
+    notices = F.when(is_licence & whole.isNotNull(), F.concat(F.array(whole), F.coalesce(passages, F.array()))).otherwise(passages)
     slim = stored(files.select(
         F.struct(*[F.col(f"`{c}`") for c in files.columns if c != "text"]).alias("file"), F.col("path").alias("own_path"),
         F.regexp_replace("path", "/?[^/]*$", "").alias("folder"), is_licence.alias("is_licence"),
-        F.coalesce(lines, F.when(is_licence, whole)).alias("notice")), "file-notices")
-    # Many files share one notice, so distinct notices are matched, then joined back.
-    matched = stored(match_notices(slim.filter("notice is not null"), wordings, least), "notice-licences")
-    own = slim.join(matched, "notice", "left").drop("notice")
+        F.array_distinct(notices).alias("notices")).withColumn("key", F.unhex(F.md5(F.array_join("notices", "\0")))), "file-notices")
+    # Many files share their notices, so distinct ones are matched, then joined back.
+    asked = stored(slim.filter("key is not null").select("key", F.explode("notices").alias("notice")).distinct(), "notices")
+    matched = stored(asked.join(match_notices(asked, wordings, least), "notice").groupBy("key")
+                     .agg(F.min(F.struct((-F.col("similarity")).alias("far"), "license")).alias("best"))
+                     .select("key", "best.license", (-F.col("best.far")).alias("similarity")), "notice-licences")
+    own = slim.drop("notices").join(matched, "key", "left").drop("key")
     roots = stored(own.filter("is_licence and license is not null").groupBy(F.col("folder").alias("above"))
                    .agg(F.min(F.struct("own_path", "license", "similarity")).alias("from_file")), "licence-folders")
     parts = F.split("folder", "/")

@@ -1,6 +1,6 @@
 """Licences of a made-up source tree."""
 
-from snapline.llm.licenses import scan_licenses
+from snapline.llm.licenses import known_wordings, scan_licenses
 
 FILES = [
     ("LICENSE", "Released under the MIT License."), ("a.py", "print(1)"), ("lib/b.py", None), ("lib/deep/c.py", ""),
@@ -22,6 +22,17 @@ def test_own_and_inherited_licences(spark):
     assert sorted((r.license or "") for r in out if r.file.path is None) == ["", "CC-BY-NC-4.0"]
 
 
+def test_full_texts_and_passages(spark):
+    texts = {r.license: r.wording for r in known_wordings(spark).collect() if len(r.wording) > 600}
+    assert {"MIT", "BSD-2-Clause", "BSD-3-Clause", "Apache-2.0", "GPL-3.0"} <= texts.keys()
+    header = "".join(f" * {line}\n" for line in texts["BSD-3-Clause"].splitlines())
+    rows = [(f"{name}/LICENSE", text.replace("<copyright holders>", "A. Writer")) for name, text in texts.items()]
+    rows += [("MIT/a.py", "x = 1"), ("b.c", f"/*\n{header} */\nint x;"),
+             ("c.py", "# Released under the MIT License\n\nx = 1\n" + "check_license(copyright_of(path), holder, year)\n" * 20)]
+    found = {r.file.path: r.license for r in scan_licenses(spark.createDataFrame(rows, "path string, text string")).collect()}
+    assert found == {f"{name}/LICENSE": name for name in texts} | {"MIT/a.py": "MIT", "b.c": "BSD-3-Clause", "c.py": "MIT"}
+
+
 def test_main_path_stays_in_the_jvm(spark):
     plan = scan_licenses(spark.range(3).selectExpr("'a/b' as path", "'MIT License' as text"))._jdf.queryExecution().toString()
     assert "Python" not in plan and "Arrow" not in plan
