@@ -9,6 +9,8 @@ from functools import lru_cache
 # Elements whose content is not text of the page.
 HIDDEN = {"script", "style", "noscript", "template", "title", "svg", "iframe", "object", "head"}
 RAW = HIDDEN - {"head"} | {"textarea"}
+# Elements that leave an open head open.
+IN_HEAD = {"base", "basefont", "bgsound", "head", "link", "meta", "noframes", "noscript", "script", "style", "template", "title"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd",
           "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr", "br"}
@@ -59,6 +61,8 @@ def page_blocks(page: str) -> list[tuple[str, tuple[tuple[str, ...], ...], int]]
 
     def add(text: str) -> None:
         nonlocal linked
+        if stack and stack[-1][0] == "head" and text.strip():
+            close("head")
         if text and not any(name == "head" for name, _ in stack):
             parts.append(text)
             if any(name == "a" for name, _ in stack):
@@ -73,12 +77,14 @@ def page_blocks(page: str) -> list[tuple[str, tuple[tuple[str, ...], ...], int]]
         if tag["end"]:
             close(name)
             continue
+        if name not in IN_HEAD:
+            close("head")
+        elif name == "head" and any(kind == "head" for kind, _ in stack):
+            continue
         if name not in INLINE and name not in RAW:
             flush()
             if name not in VOID:
                 close("p", {"button", "td", "th", "table"})
-            if name == "body":
-                close("head")
         if name in ENDED_BY_ITS_LIKE:
             close(name, ENDED_BY_ITS_LIKE[name])
         if name in RAW:

@@ -41,6 +41,12 @@ def test_blocks(html, texts):
     assert [b[0] for b in page_blocks(html)] == texts
 
 
+@pytest.mark.parametrize("page", ["<head><title>t</title><meta charset=x><p>some text</p>", "<head><link href=x>some text",
+                                  "<html><head><head><script>x</script><span>some text</span>"])
+def test_head_without_end_tag(page):
+    assert [text for text, *_ in page_blocks(page)] == ["some text"]
+
+
 def test_network_gradients():
     rng = np.random.default_rng(0)
     net = SequenceLabeller(3, hidden=4)
