@@ -127,6 +127,12 @@ def usable(vectors: DataFrame) -> DataFrame:
             .filter(F.exists("vector", lambda x: x != 0)))
 
 
+def _direction(vector: str):
+    """The vector with its largest component scaled to one: equal for all its multiples."""
+    largest = F.array(F.array_max(F.transform(vector, F.abs)))
+    return F.transform(largest, lambda most: F.transform(vector, lambda x: x / most))[0]
+
+
 def nearest_vectors(vectors: DataFrame, queries: DataFrame, nearest: int = NEAREST, miss: float = MISS,
                     block_rows: int = BLOCK_ROWS, query_rows: int = QUERY_ROWS) -> DataFrame:
     """For each query its ``nearest`` rows by cosine: query_id, rank, vec_id and score.
@@ -139,9 +145,9 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, nearest: int = NEARE
     direction take part on neither side, so such queries have no rows.
     """
     size = F.size("vector").alias("size")
-    # Of copies of one vector, only those with the smallest ids can be among the nearest.
+    # Of vectors with one direction, only those with the smallest ids can be among the nearest.
     copies = Window.partitionBy("vector").orderBy("vec_id")
-    rows = stored(usable(vectors).withColumn("copy", F.dense_rank().over(copies))
+    rows = stored(usable(vectors).withColumn("vector", _direction("vector")).withColumn("copy", F.dense_rank().over(copies))
                   .filter(F.col("copy") <= nearest + 1).drop("copy"), "vectors")
     asked = stored(usable(queries).groupBy("vec_id").agg(F.min("vector").alias("vector")), "queries")
     blocks, groups = max(-(-rows.count() // block_rows), 1), max(-(-asked.count() // query_rows), 1)

@@ -35,6 +35,12 @@ def test_ties_copies_and_vectors_without_direction(spark):
     assert found == {0: [11, 12, 13, 14, 15], 11: [0, 12, 13, 14, 15], 41: [40, 0, 11, 12, 13]}
 
 
+def test_scaled_copies_tie(spark):
+    frame = table(spark, [(0, [1, 2]), *((60 - i, [3 * 2**i, 5 * 2**i]) for i in range(40))])
+    out = nearest_vectors(frame, frame.filter("vec_id = 0")).collect()
+    assert [r.vec_id for r in sorted(out, key=lambda r: r.rank)] == [21, 22, 23, 24, 25]
+
+
 def test_empty_tables(spark):
     frame = table(spark, [(0, [1, 0])])
     assert nearest_vectors(frame.limit(0), frame).collect() == nearest_vectors(frame, frame).collect() == []
