@@ -49,6 +49,11 @@ def has_next_link(link: Column) -> Column:
     return F.coalesce(link.rlike(r'rel="?next"?'), F.lit(False))
 
 
+def next_url(link: Column) -> Column:
+    """The url of a Link header's rel="next" entry (null when there is none)."""
+    return F.nullif(F.regexp_extract(link, r'<([^>]+)>\s*;\s*rel="?next"?', 1), F.lit(""))
+
+
 def query_param(url: Column, name: str) -> Column:
     """Integer value of a query parameter of a URL (null when absent)."""
     return F.nullif(F.regexp_extract(url, rf"[?&]{name}=([0-9]+)", 1), F.lit("")).cast("int")

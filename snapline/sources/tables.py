@@ -1,7 +1,8 @@
 """Read the stored tables of a dataset folder.
 
 A dataset folder holds one Parquet file (or directory) per table:
-``endpoints``, ``api_responses``, ``raw_issues`` and ``warehouse_issues``.
+``endpoints``, ``endpoint_batches``, ``api_responses``, ``recorded_api``, ``raw_issues`` and
+``warehouse_issues``.
 """
 
 from __future__ import annotations
@@ -28,6 +29,14 @@ def api_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "api_responses")
 
 
+def endpoint_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "endpoint_batches")
+
+
+def recorded_api(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "recorded_api")
+
+
 def raw_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "raw_issues")
 
