@@ -25,3 +25,11 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column])
 def loaded_order() -> list[Column]:
     return [F.col("_loaded_at").desc_nulls_first(), F.col("ingestion_date").desc_nulls_last(),
             F.col("updated_at").desc_nulls_last()]
+
+
+def loaded_rank() -> Column:
+    """``loaded_order`` as one value: the current row of an issue has the greatest.
+
+    Its maximum is a partial aggregate, for jobs that need only to know which row wins.
+    """
+    return F.struct(F.col("_loaded_at").isNull().alias("_unknown"), "_loaded_at", "ingestion_date", "updated_at")
