@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 from snapline.functions.http import query_param
 from snapline.session import apply_required_conf
 from snapline.sources.responses import (_PAGES, fetch_issue_pages, page_states, run_outcomes)
-from snapline.sources.tables import api_responses, endpoints
+from snapline.sources.tables import api_responses, endpoint_batches, endpoints
 
 DEFAULT_PER_PAGE = 100
 MAX_PER_PAGE = 100
@@ -75,6 +75,28 @@ def page_fill_report(responses: DataFrame) -> DataFrame:
             .select("run_id", "page", "per_page", "records"))
 
 
+def fetch_quota_forecast(eps: DataFrame, batches: DataFrame, responses: DataFrame) -> DataFrame:
+    """Per group of endpoints that share a token: the requests a daily run needs and the quota last seen.
+
+    An endpoint needs as many requests as its latest successful run had pages, and one if it has no such
+    run (``unmeasured``).  Endpoints without a group form one with a null ``batch_id``.  Only endpoints
+    that would be fetched count.  ``enough`` is null while no quota was seen.
+    """
+    repo = [normalize_key(F.col(c)).alias(c) for c in ("owner", "repo")]
+    started = responses.groupBy("run_id").agg(F.min("requested_at").alias("_started"))
+    latest = (run_outcomes(responses).where("outcome <> 'failed'").join(started, "run_id")
+              .groupBy(*repo).agg(F.max_by("pages_ok", F.struct("_started", "run_id")).alias("_pages")))
+    quota = (responses.where(F.col("ratelimit_remaining").rlike(r"^\s*[0-9]+\s*$")).groupBy(*repo)
+             .agg(F.max(F.struct("requested_at", "response_id", F.trim("ratelimit_remaining").cast("long").alias("left"))).alias("_quota")))
+    groups = batches.groupBy("endpoint_id").agg(F.max("batch_id").alias("batch_id"))
+    per_batch = (endpoints_to_fetch(eps).join(groups, "endpoint_id", "left")
+                 .join(latest, ["owner", "repo"], "left").join(quota, ["owner", "repo"], "left")
+                 .groupBy("batch_id").agg(
+                     F.count("*").alias("endpoints"), F.count_if(F.col("_pages").isNull()).alias("unmeasured"),
+                     F.sum(F.coalesce("_pages", F.lit(1))).alias("requests"), F.max("_quota")["left"].alias("remaining")))
+    return per_batch.withColumn("enough", F.col("requests") <= F.col("remaining"))
+
+
 def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
     apply_required_conf(spark)
     return api_responses(spark, data_dir)
@@ -93,6 +115,10 @@ def run_page_fill_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return page_fill_report(_responses(spark, data_dir))
 
 
+def run_fetch_quota_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fetch_quota_forecast(endpoints(spark, data_dir), endpoint_batches(spark, data_dir), _responses(spark, data_dir))
+
+
 # --- reference SQL (DuckDB dialect) --------------------------------------------
 
 # Endpoint checks over a view named endpoints.
@@ -133,3 +159,24 @@ g AS (SELECT run_id, page, end_page, CAST(""" + _JLEN + """ AS INTEGER) AS recor
       FROM ee WHERE NOT run_failed AND page <= end_page)
 SELECT run_id, page, per_page, records FROM g JOIN pp USING (run_id)
 WHERE page < end_page AND (records IS NULL OR records < per_page)"""
+
+# Requests needed per token group against the quota last seen, over views named endpoints, endpoint_batches and api_responses.
+FETCH_QUOTA_FORECAST_SQL = "WITH" + _PAGES + """,
+valid AS (""" + VALIDATE_ENDPOINTS_SQL + """),
+o AS (SELECT run_id, count(*) FILTER (WHERE page <= end_page AND ok) AS pages_ok FROM ee GROUP BY 1 HAVING NOT bool_or(run_failed)),
+last_run AS (
+  SELECT lower(trim(owner)) AS owner_norm, lower(trim(repo)) AS repo_norm, pages_ok
+  FROM o JOIN runs USING (run_id) JOIN (SELECT run_id, min(requested_at) AS started FROM api_responses GROUP BY 1) USING (run_id)
+  QUALIFY row_number() OVER (PARTITION BY lower(trim(owner)), lower(trim(repo)) ORDER BY started DESC, run_id DESC) = 1),
+listed AS (
+  SELECT endpoint_id, owner_norm, repo_norm, batch_id, pages_ok FROM valid LEFT JOIN endpoint_batches USING (endpoint_id)
+  LEFT JOIN last_run USING (owner_norm, repo_norm) WHERE valid AND duplicate_of IS NULL),
+seen AS (
+  SELECT batch_id, CAST(ratelimit_remaining AS BIGINT) AS remaining
+  FROM listed JOIN api_responses r ON lower(trim(r.owner)) = owner_norm AND lower(trim(r.repo)) = repo_norm
+  WHERE regexp_full_match(ratelimit_remaining, '[0-9]+')
+  QUALIFY row_number() OVER (PARTITION BY batch_id ORDER BY requested_at DESC, response_id DESC) = 1)
+SELECT g.*, remaining, requests <= remaining AS enough
+FROM (SELECT batch_id, count(*) AS endpoints, count(*) FILTER (WHERE pages_ok IS NULL) AS unmeasured,
+             CAST(sum(coalesce(pages_ok, 1)) AS BIGINT) AS requests FROM listed GROUP BY 1) g
+LEFT JOIN seen ON g.batch_id IS NOT DISTINCT FROM seen.batch_id"""

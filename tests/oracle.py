@@ -10,7 +10,7 @@ from datetime import date, datetime
 
 import duckdb
 
-TABLES = ("endpoints", "api_responses", "raw_issues", "warehouse_issues")
+TABLES = ("endpoints", "endpoint_batches", "api_responses", "raw_issues", "warehouse_issues")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

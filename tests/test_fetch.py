@@ -11,6 +11,7 @@ CASES = [
     ("validate_endpoints", fr.run_validate_endpoints, fr.VALIDATE_ENDPOINTS_SQL),
     ("endpoint_fetch_history", fr.run_endpoint_fetch_history, fr.ENDPOINT_FETCH_HISTORY_SQL),
     ("page_fill_report", fr.run_page_fill_report, fr.PAGE_FILL_REPORT_SQL),
+    ("fetch_quota_forecast", fr.run_fetch_quota_forecast, fr.FETCH_QUOTA_FORECAST_SQL),
 ]
 
 
