@@ -7,7 +7,9 @@ doubling of its count, and a signature keeps the earliest event in each of its
 places, so that two texts agree in a place with the probability of their
 similarity.  Texts that agree in a whole band meet, and their similarity is
 then computed exactly.  Where a band holds several classes, the texts still apart are
-joined on their rarest shingles, which finds all near copies among them.
+joined on their rarest shingles, which finds all near copies among them.  What they share
+there, and how far their signatures agree, rules out most of these pairs before their
+texts are fetched.
 """
 
 from __future__ import annotations
@@ -27,6 +29,9 @@ SIMILARITY = 0.8
 BANDS = 24
 BAND_PLACES = 5
 ROUNDS = 2
+# Of texts at the threshold, one pair in ten million agrees in fewer of 120 places than this share.
+LEAST_AGREEMENT = 0.6
+HOLDERS = 2000      # texts sharing a shingle that one task pairs with others
 
 
 def _bags(w: Words, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -82,8 +87,11 @@ def bag_signatures(text: np.ndarray, keys: np.ndarray, counts: np.ndarray, texts
 
 
 def _bands(bands: int, places: int, size: int):
+    """Each text's band hashes, followed by one byte of every place of its signature, eight to a number."""
+    width = bands - (-bands * places // 8)
+
     def run(texts: pa.Array) -> pa.Array:
-        out, known = [np.zeros((0, bands), np.int64)], [np.zeros(0, bool)]
+        out, known = [np.zeros((0, width), np.int64)], [np.zeros(0, bool)]
         for start, stop in blocks(texts):
             text, keys, counts = _bags(words(texts.slice(start, stop - start)), size)
             found = bag_signatures(text, keys, counts, stop - start, bands * places)
@@ -91,14 +99,24 @@ def _bands(bands: int, places: int, size: int):
             band = np.broadcast_to(np.arange(1, bands + 1, dtype=np.uint64), parts.shape[:2])
             for i in range(places):
                 band = mix(band * np.uint64(0x9E3779B97F4A7C15) + parts[:, :, i])
-            out.append(band.view(np.int64))
+            sketch = np.zeros((stop - start, 8 * (width - bands)), np.uint8)
+            sketch[:, :bands * places] = mix(parts.reshape(stop - start, -1)) & np.uint64(0xFF)
+            out.append(np.hstack([band.view(np.int64), sketch.view(np.int64)]))
             known.append(np.isfinite(found[:, 0]))
         rows, has = np.concatenate(out), np.concatenate(known)
-        ends = np.concatenate([[0], np.cumsum(has * bands)]).astype(np.int32)
+        ends = np.concatenate([[0], np.cumsum(has * width)]).astype(np.int32)
         return pa.ListArray.from_arrays(pa.array(ends), pa.array(rows[has].ravel()), mask=pa.array(~has))
     return run
 
 
+def _agreement(places: int):
+    """Share of the places in which two signatures agree, from their bytes."""
+    def run(left: pa.Array, right: pa.Array) -> pa.Array:
+        a, b = (x.flatten().to_numpy().astype(np.int64).reshape(len(x), -1).view(np.uint8)[:, :places] for x in (left, right))
+        return pa.array((a == b).mean(axis=1) if len(a) else np.zeros(0))
+    return run
+
+
 def _similarity(size: int):
     """Weighted Jaccard similarity of the shingles of two text columns."""
     def run(left: pa.Array, right: pa.Array) -> pa.Array:
@@ -178,24 +196,52 @@ def _rare_pairs(apart: DataFrame, texts: DataFrame, size: int, similarity: float
     Each text's shingles are put in one common order, the rarest first.  After the first
     one that two texts share, the shorter rest must still hold all other shared ones.
     So it stands near the front of both, and what a whole family shares seldom counts.
+    Shingles held by exactly the same texts, such as those of one passage, take part as
+    one with their number as weight.  What two fronts share bounds what the texts can.
     """
     split = F.arrow_udf(_occurrences(size), "array<long>")
     held = stored(apart.join(texts, "node").select("node", "root", split("text").alias("held")), "near-held")
     each = held.select("node", "root", F.size("held").alias("total"), F.explode("held").alias("shingle"))
-    spread = each.groupBy("shingle").agg(F.count("*").alias("texts"))
-    place = F.row_number().over(Window.partitionBy("node").orderBy("texts", "shingle"))
+    lists = each.groupBy("shingle").agg(F.struct(F.count("*").alias("texts"), F.bit_xor(F.xxhash64("node")).alias("who")).alias("holders"))
+    groups = each.join(lists, "shingle").groupBy("node", "root", "total", "holders").agg(F.count("*").alias("weight"))
+    so_far = Window.partitionBy("node").orderBy("holders")
     # Of two near copies, the longer shares this part of its shingles at least, and the shorter ``half`` of both together.
     half, slack = similarity / (1 + similarity), 1e-6
-    front = stored(each.join(spread, "shingle").withColumn("place", place)
-                   .filter((F.col("texts") > 1) & (F.col("place") <= F.col("total") * (1 - similarity) + 1 + slack))
-                   .select("shingle", "node", "root", "total", "place"), "near-front")
-    short = (front.filter(F.col("place") <= F.col("total") * (1 - 2 * half) + 1 + slack)
-             .select("shingle", *[F.col(c).alias(f"{c}_a") for c in ("node", "root", "total", "place")]))
-    rest = F.least(F.col("total_a") - F.col("place_a"), F.col("total") - F.col("place")) + 1
-    return stored(short.join(front, "shingle")
-                  .filter((F.col("root_a") != F.col("root")) & (F.col("total_a") <= F.col("total"))
-                          & (rest + slack >= (F.col("total_a") + F.col("total")) * half))
-                  .select(F.least("node_a", "node").alias("a"), F.greatest("node_a", "node").alias("b")).distinct(), "near-rare")
+    begins = F.col("end") - F.col("weight") + 1
+    front = stored(groups.withColumn("end", F.sum("weight").over(so_far))
+                   .filter(begins <= F.col("total") * (1 - similarity) + 1 + slack)
+                   .withColumn("short", begins <= F.col("total") * (1 - 2 * half) + 1 + slack), "near-front")
+    ends = front.groupBy("node").agg(F.max(F.struct("holders", "end")).alias("front"),
+                                     F.max(F.when(F.col("short"), F.struct("holders", "end"))).alias("short_front"))
+    shared = front.filter("holders.texts > 1").join(ends, "node")
+    # A group that many texts hold is dealt to several tasks by the shorter text.
+    parts = F.ceil(F.col("holders.texts") / HOLDERS)
+    short = (shared.filter("short").withColumn("part", F.pmod(F.xxhash64("node"), parts))
+             .select("holders", "part", "weight", F.col("short_front").alias("front_a"),
+                     *[F.col(c).alias(f"{c}_a") for c in ("node", "root", "total", "end")]))
+    long = shared.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1))).drop("weight", "short", "short_front")
+    pairs = (short.join(long, ["holders", "part"])
+             .filter((F.col("root_a") != F.col("root"))
+                     & (F.struct("total_a", "node_a") < F.struct(F.col("total").alias("total_a"), F.col("node").alias("node_a")))
+                     & (F.col("total_a") + slack >= F.col("total") * similarity))
+             .groupBy("node_a", "node", "total_a", "total", "front_a", "front")
+             .agg(F.sum("weight").alias("both"), F.max("end_a").alias("end_a"), F.max("end").alias("end")))
+    # Of the text whose front ends first in the common order, all shingles up to there are accounted for.
+    first = F.col("front_a.holders") <= F.col("front.holders")
+    rest = F.least(F.col("total_a") - F.when(first, F.col("front_a.end")).otherwise(F.col("end_a")),
+                   F.col("total") - F.when(first, F.col("end")).otherwise(F.col("front.end")))
+    return stored(pairs.filter(F.col("both") + rest + slack >= (F.col("total_a") + F.col("total")) * half)
+                  .select(F.least("node_a", "node").alias("a"), F.greatest("node_a", "node").alias("b")), "near-rare")
+
+
+def _agreeing(pairs: DataFrame, nodes: DataFrame, places: int) -> DataFrame:
+    """The pairs whose signatures agree often enough for near copies."""
+    agree = F.arrow_udf(_agreement(places), "double")
+    sketches = nodes.select("node", "sketch")
+    return stored(pairs.join(sketches.withColumnsRenamed({"node": "a", "sketch": "of_a"}), "a")
+                  .join(sketches.withColumnsRenamed({"node": "b", "sketch": "of_b"}), "b")
+                  .select("a", "b", agree("of_a", "of_b").alias("agreement")), "near-agreeing"
+                  ).filter(F.col("agreement") >= LEAST_AGREEMENT).select("a", "b")
 
 
 def text_classes(docs: DataFrame, similarity: float = SIMILARITY, size: int = SHINGLE,
@@ -214,7 +260,9 @@ def text_classes(docs: DataFrame, similarity: float = SIMILARITY, size: int = SH
     """
     signed = F.arrow_udf(_bands(bands, places, size), "array<long>")
     nodes = stored(docs.select(text_key().alias("node"), id_or_last().alias("id"), signed("text").alias("bands"))
-                   .groupBy("node").agg(F.min("id").alias("id"), F.first("bands").alias("bands")),
+                   .groupBy("node").agg(F.min("id").alias("id"), F.first("bands").alias("bands"))
+                   .select("node", "id", F.slice("bands", 1, bands).alias("bands"),
+                           F.expr(f"slice(bands, {bands + 1}, size(bands) - {bands})").alias("sketch")),
                    "near-nodes").filter("bands is not null")
     keyed = nodes.select("node", F.explode("bands").alias("band"))
     sizes = stored(keyed.groupBy("band").agg(F.count("*").alias("size")).filter("size > 1"), "near-bands")
@@ -231,7 +279,8 @@ def text_classes(docs: DataFrame, similarity: float = SIMILARITY, size: int = SH
             break
         links = found if links is None else links.unionByName(found)
         roots = components(links)
-    late = _verified(_rare_pairs(_still_apart(members, roots), texts, size, similarity), texts, size, similarity)
+    rare = _rare_pairs(_still_apart(members, roots), texts, size, similarity)
+    late = _verified(_agreeing(rare, nodes, bands * places), texts, size, similarity)
     if not late.isEmpty():
         roots = components(links.unionByName(late))
     classes = nodes.select("node", "id").join(roots, "node", "left").select("node", "id", F.coalesce("root", "node").alias("root"))

@@ -1,9 +1,12 @@
 import random
+from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from snapline.llm import near_dedup
 from snapline.llm.components import components
 from snapline.llm.near_dedup import _bags, bag_signatures, drop_copies, run_near_dedup, text_classes, text_key
 from snapline.llm.words import words
@@ -79,3 +82,25 @@ def test_components_of_chains_stars_and_loops(spark):
     assert len({found[i] for i in range(21)}) == 1 and len({found[i] for i in range(100, 140)}) == 1
     assert len(set(found.values())) == 3 and found[300] == found[301]
     assert components(spark.createDataFrame([], "a long, b long")).collect() == []
+
+
+def test_few_texts_of_a_family_are_compared(spark, monkeypatch):
+    """Texts of common sections are 0.4 to 0.7 alike: all near copies are found without comparing most pairs."""
+    passage, sections, rng = prose(120, 10), [prose(40, 100 + i) for i in range(24)], random.Random(1)
+    texts = [" ".join([passage, *(sections[j] for j in sorted(rng.sample(range(24), 12)))]) for _ in range(150)]
+    texts += [edited(t, 6, i) for i, t in enumerate(texts[:20])]
+    compared, verified = [], near_dedup._verified
+    monkeypatch.setattr(near_dedup, "_verified", lambda pairs, *rest: compared.append(pairs.count()) or verified(pairs, *rest))
+    frame = docs(spark, list(enumerate(texts)))
+    found = {r.doc_id: r.class_id for r in frame.select("doc_id", text_key().alias("text_key")).join(text_classes(frame), "text_key").collect()}
+
+    bags = [Counter(zip(*(t.split()[i:] for i in range(5)))) for t in texts]
+    root = list(range(len(texts)))
+    for a, b in combinations(range(len(texts)), 2):
+        if (bags[a] & bags[b]).total() >= 0.8 * (bags[a] | bags[b]).total() and root[a] != root[b]:
+            low, high = sorted((root[a], root[b]))
+            root = [low if r == high else r for r in root]
+    assert found == dict(enumerate(root)) and len(set(root)) < 155
+    # Each round with centres compares a text at most once a band; only the last step could compare all pairs.
+    *rounds, last = compared
+    assert max(rounds) <= near_dedup.BANDS * len(texts) and last < 0.03 * len(texts) ** 2 / 2
