@@ -47,8 +47,10 @@ def test_ranks_equal_scoring_every_issue(spark, index, hits):
 def test_a_search_reads_only_its_words(spark, index):
     plan = search.search_issues(spark, index, ["crash"])._jdf.queryExecution().executedPlan().toString()
     scans = [line for line in plan.split("\n") if "FileScan" in line]
-    (entries,) = {line[line.index("PartitionFilters"):] for line in scans if "index/words" in line}
-    assert "folder" in entries.split("PushedFilters")[0] and "word" in entries.split("PushedFilters")[1].split("ReadSchema")[0]
+    entries = [line[line.index("PartitionFilters"):] for line in scans if "index/words" in line]
+    assert entries
+    for entry in entries:
+        assert "folder" in entry.split("PushedFilters")[0] and "word" in entry.split("PushedFilters")[1].split("ReadSchema")[0]
     assert "body" not in plan
 
 
