@@ -7,9 +7,8 @@ doubling of its count, and a signature keeps the earliest event in each of its
 places, so that two texts agree in a place with the probability of their
 similarity.  Texts that agree in a whole band meet, and their similarity is
 then computed exactly.  Where a band holds several classes, the texts still apart are
-joined on their rarest shingles, which finds all near copies among them.  What they share
-there, and how far their signatures agree, rules out most of these pairs before their
-texts are fetched.
+joined on their rarest shingles, which finds all near copies among them.  How far their
+signatures agree rules out most of these pairs before their texts are fetched.
 """
 
 from __future__ import annotations
@@ -196,42 +195,31 @@ def _rare_pairs(apart: DataFrame, texts: DataFrame, size: int, similarity: float
     Each text's shingles are put in one common order, the rarest first.  After the first
     one that two texts share, the shorter rest must still hold all other shared ones.
     So it stands near the front of both, and what a whole family shares seldom counts.
-    Shingles held by exactly the same texts, such as those of one passage, take part as
-    one with their number as weight.  What two fronts share bounds what the texts can.
+    Shingles held by exactly the same texts, such as those of one passage, stand side by
+    side and join as one.
     """
     split = F.arrow_udf(_occurrences(size), "array<long>")
     held = stored(apart.join(texts, "node").select("node", "root", split("text").alias("held")), "near-held")
     each = held.select("node", "root", F.size("held").alias("total"), F.explode("held").alias("shingle"))
     lists = each.groupBy("shingle").agg(F.struct(F.count("*").alias("texts"), F.bit_xor(F.xxhash64("node")).alias("who")).alias("holders"))
     groups = each.join(lists, "shingle").groupBy("node", "root", "total", "holders").agg(F.count("*").alias("weight"))
-    so_far = Window.partitionBy("node").orderBy("holders")
+    place = F.sum("weight").over(Window.partitionBy("node").orderBy("holders")) - F.col("weight") + 1
     # Of two near copies, the longer shares this part of its shingles at least, and the shorter ``half`` of both together.
     half, slack = similarity / (1 + similarity), 1e-6
-    begins = F.col("end") - F.col("weight") + 1
-    front = stored(groups.withColumn("end", F.sum("weight").over(so_far))
-                   .filter(begins <= F.col("total") * (1 - similarity) + 1 + slack)
-                   .withColumn("short", begins <= F.col("total") * (1 - 2 * half) + 1 + slack), "near-front")
-    ends = front.groupBy("node").agg(F.max(F.struct("holders", "end")).alias("front"),
-                                     F.max(F.when(F.col("short"), F.struct("holders", "end"))).alias("short_front"))
-    shared = front.filter("holders.texts > 1").join(ends, "node")
+    front = stored(groups.withColumn("place", place)
+                   .filter((F.col("holders.texts") > 1) & (F.col("place") <= F.col("total") * (1 - similarity) + 1 + slack))
+                   .select("holders", "node", "root", "total", "place"), "near-front")
     # A group that many texts hold is dealt to several tasks by the shorter text.
     parts = F.ceil(F.col("holders.texts") / HOLDERS)
-    short = (shared.filter("short").withColumn("part", F.pmod(F.xxhash64("node"), parts))
-             .select("holders", "part", "weight", F.col("short_front").alias("front_a"),
-                     *[F.col(c).alias(f"{c}_a") for c in ("node", "root", "total", "end")]))
-    long = shared.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1))).drop("weight", "short", "short_front")
-    pairs = (short.join(long, ["holders", "part"])
-             .filter((F.col("root_a") != F.col("root"))
-                     & (F.struct("total_a", "node_a") < F.struct(F.col("total").alias("total_a"), F.col("node").alias("node_a")))
-                     & (F.col("total_a") + slack >= F.col("total") * similarity))
-             .groupBy("node_a", "node", "total_a", "total", "front_a", "front")
-             .agg(F.sum("weight").alias("both"), F.max("end_a").alias("end_a"), F.max("end").alias("end")))
-    # Of the text whose front ends first in the common order, all shingles up to there are accounted for.
-    first = F.col("front_a.holders") <= F.col("front.holders")
-    rest = F.least(F.col("total_a") - F.when(first, F.col("front_a.end")).otherwise(F.col("end_a")),
-                   F.col("total") - F.when(first, F.col("end")).otherwise(F.col("front.end")))
-    return stored(pairs.filter(F.col("both") + rest + slack >= (F.col("total_a") + F.col("total")) * half)
-                  .select(F.least("node_a", "node").alias("a"), F.greatest("node_a", "node").alias("b")), "near-rare")
+    short = (front.filter(F.col("place") <= F.col("total") * (1 - 2 * half) + 1 + slack)
+             .select("holders", F.pmod(F.xxhash64("node"), parts).alias("part"),
+                     *[F.col(c).alias(f"{c}_a") for c in ("node", "root", "total", "place")]))
+    long = front.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
+    rest = F.least(F.col("total_a") - F.col("place_a"), F.col("total") - F.col("place")) + 1
+    return stored(short.join(long, ["holders", "part"])
+                  .filter((F.col("root_a") != F.col("root")) & (F.col("total_a") <= F.col("total"))
+                          & (rest + slack >= (F.col("total_a") + F.col("total")) * half))
+                  .select(F.least("node_a", "node").alias("a"), F.greatest("node_a", "node").alias("b")).distinct(), "near-rare")
 
 
 def _agreeing(pairs: DataFrame, nodes: DataFrame, places: int) -> DataFrame:
