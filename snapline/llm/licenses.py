@@ -1,8 +1,9 @@
 """Find the licence of every file of a source tree.
 
 A file's own notice wins: the passage that is most like a known wording or licence text,
-by the cosine of their TF-IDF word vectors.  Of a licence file the whole text is compared
-too.
+by the cosine of their TF-IDF word vectors.  The passage must also state that licence's name
+and version, since the few words that differ between licences weigh little in the cosine.  An
+SPDX line is read as it stands.  Of a licence file the whole text is compared too.
 A file without a recognised notice takes the licence of the nearest directory above it
 that has a licence file.
 """
@@ -24,6 +25,8 @@ WORDINGS = [
     ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
                    "compliance with the License. You may obtain a copy of the License at "
                    "http://www.apache.org/licenses/LICENSE-2.0"),
+    ("Apache-1.1", "Licensed under the Apache License, Version 1.1"),
+    ("Zlib", "Released under the Zlib License"),
     ("MIT", "Released under the MIT License"),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
             'documentation files (the "Software"), to deal in the Software without restriction'),
@@ -32,13 +35,41 @@ WORDINGS = [
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3"),
     ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
                 "Public License as published by the Free Software Foundation, either version 3 of the License"),
+    ("AGPL-3.0", "This program is licensed under the GNU Affero General Public License, version 3"),
+    ("LGPL-2.0", "This library is licensed under the GNU Lesser General Public License, version 2"),
+    ("LGPL-2.1", "This library is licensed under the GNU Lesser General Public License, version 2.1"),
     ("LGPL-3.0", "This library is licensed under the GNU Lesser General Public License, version 3"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
     ("CC-BY-4.0", "Licensed under CC BY 4.0"),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
+    ("CC-BY-ND-4.0", "Licensed under CC BY-ND 4.0"),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
     ("CC0-1.0", "Dedicated to the public domain under CC0 1.0"),
 ]
+# What a text under a licence must say, in lower case with single blanks for all but letters, digits and dots.
+_V = r"(license )?(version |v\.? ?)?"
+_GNU = r"general public license.{0,80}?(version |v\.? ?)"
+STATED = {
+    "Apache-1.1": rf"apache (software )?{_V}1\.1",
+    "Apache-2.0": rf"apache (software )?{_V}2(?!\.?[1-9])",
+    "MIT": r"\bmit licen[cs]e|permission is hereby granted free of charge",
+    "Zlib": r"\bzlib\b",
+    "BSD-2-Clause": r"\bbsd\b|redistribution and use in source and binary forms",
+    "BSD-3-Clause": r"\bbsd\b|redistribution and use in source and binary forms",
+    "GPL-2.0": rf"gnu {_GNU}2(?!\.?[1-9])",
+    "GPL-3.0": rf"gnu {_GNU}3",
+    "AGPL-3.0": rf"gnu affero {_GNU}3",
+    "LGPL-2.0": rf"gnu (lesser|library) {_GNU}2(?!\.?[1-9])",
+    "LGPL-2.1": rf"gnu lesser {_GNU}2\.1",
+    "LGPL-3.0": rf"gnu lesser {_GNU}3",
+    "MPL-2.0": rf"mozilla public {_V}2\.0",
+    "CC-BY-4.0": r"\b(cc by|attribution) 4\.0",
+    "CC-BY-SA-4.0": r"\b(cc by sa|attribution sharealike) 4\.0",
+    "CC-BY-ND-4.0": r"\b(cc by nd|attribution noderiv\w*) 4\.0",
+    "CC-BY-NC-4.0": r"\b(cc by nc|attribution noncommercial) 4\.0",
+    "CC0-1.0": r"\bcc0\b",
+}
+SPDX_LINE = r"(?i)spdx-license-identifier:[ \t]*([a-z0-9.+-]*[a-z0-9+](?: (?:or|and|with) [a-z0-9.+-]*[a-z0-9+])*)"
 NOTICE = ("license", "licence", "copyright", "spdx", "public domain")
 LICENCE_FILE = r"(?i)^(un)?(licen[cs]e|copying)([.-][^/]*)?$"
 
@@ -70,6 +101,12 @@ def _passages(text: Column) -> Column:
     return F.concat(runs, F.filter(paragraphs, _speaks_of_licensing), F.array(span))
 
 
+def _stated(text: str) -> Column:
+    """The licences whose name and version the text states."""
+    plain = F.array(F.regexp_replace(F.lower(text), r"[^a-z0-9.]+", " "))
+    return F.flatten(F.transform(plain, lambda t: F.array_compact(F.array(*[F.when(t.rlike(p), F.lit(name)) for name, p in STATED.items()]))))
+
+
 def _digest(text: str) -> Column:
     return F.unhex(F.md5(text))
 
@@ -81,7 +118,7 @@ def _words(text: str) -> Column:
 def match_notices(notices: DataFrame, wordings: DataFrame, least: float = LEAST_SIMILARITY) -> DataFrame:
     """(notice, license, similarity) of the notices that are like enough to a known wording.
 
-    ``wordings`` holds license and wording.  Words weigh more the fewer texts have them.
+    ``wordings`` holds license and wording.  A licence in ``STATED`` must also be stated by name.  Words weigh more the fewer texts have them.
     Of equally similar licences the first by name is taken.
     """
     asked = notices.select(_digest("notice").alias("id"), F.col("notice").alias("text")).distinct()
@@ -102,8 +139,10 @@ def match_notices(notices: DataFrame, wordings: DataFrame, least: float = LEAST_
 
     wordings_parts = (vectors(known_words, "id", "license")
                       .select("word", "license", F.col("id").alias("wording"), F.col("part").alias("known_part")))
+    stated = asked.select("id", _stated("text").alias("stated"))
     return (vectors(asked_words, "id").join(wordings_parts, "word").groupBy("id", "license", "wording")
             .agg(F.sum(F.col("part") * F.col("known_part")).alias("similarity")).filter(F.col("similarity") >= least)
+            .join(stated, "id").filter(~F.col("license").isin(list(STATED)) | F.array_contains("stated", F.col("license")))
             .groupBy("id").agg(F.min(F.struct(-F.col("similarity"), "license")).alias("best")).join(asked, "id")
             .select(F.col("text").alias("notice"), "best.license", (-F.col("best.col1")).alias("similarity")))
 
@@ -125,13 +164,16 @@ def scan_licenses(files: DataFrame, wordings: DataFrame | None = None, least: fl
     slim = stored(files.select(
         F.struct(*[F.col(f"`{c}`") for c in files.columns if c != "text"]).alias("file"), F.col("path").alias("own_path"),
         F.regexp_replace("path", "/?[^/]*$", "").alias("folder"), is_licence.alias("is_licence"),
+        F.when(_speaks_of_licensing(whole), F.nullif(F.regexp_extract(whole, SPDX_LINE, 1), F.lit(""))).alias("spdx"),
         F.array_distinct(notices).alias("notices")).withColumn("key", F.unhex(F.md5(F.array_join("notices", "\0")))), "file-notices")
     # Many files share their notices, so distinct ones are matched, then joined back.
     asked = stored(slim.filter("key is not null").select("key", F.explode("notices").alias("notice")).distinct(), "notices")
     matched = stored(asked.join(match_notices(asked, wordings, least), "notice").groupBy("key")
                      .agg(F.min(F.struct((-F.col("similarity")).alias("far"), "license")).alias("best"))
                      .select("key", "best.license", (-F.col("best.far")).alias("similarity")), "notice-licences")
-    own = slim.drop("notices").join(matched, "key", "left").drop("key")
+    own = (slim.drop("notices").join(matched, "key", "left")
+           .withColumn("similarity", F.when(F.col("spdx").isNotNull(), 1.0).otherwise(F.col("similarity")))
+           .withColumn("license", F.coalesce("spdx", "license")).drop("key", "spdx"))
     roots = stored(own.filter("is_licence and license is not null").groupBy(F.col("folder").alias("above"))
                    .agg(F.min(F.struct("own_path", "license", "similarity")).alias("from_file")), "licence-folders")
     parts = F.split("folder", "/")

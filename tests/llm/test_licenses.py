@@ -33,6 +33,22 @@ def test_full_texts_and_passages(spark):
     assert found == {f"{name}/LICENSE": name for name in texts} | {"MIT/a.py": "MIT", "b.c": "BSD-3-Clause", "c.py": "MIT"}
 
 
+def test_the_name_and_version_decide(spark):
+    """Made-up notices that differ from a known wording in one word."""
+    gnu = "This work is licensed under the GNU {} Public License, version {}."
+    notices = {
+        gnu.format("Affero General", 3): "AGPL-3.0", gnu.format("General", 3): "GPL-3.0", gnu.format("General", 2): "GPL-2.0",
+        gnu.format("Lesser General", 2): "LGPL-2.0", gnu.format("Lesser General", "2.1"): "LGPL-2.1", gnu.format("General", 1): None,
+        "Licensed under the Apache License, Version 1.1.": "Apache-1.1", "Licensed under the Apache License, Version 2.0.": "Apache-2.0",
+        "Licensed under CC BY-ND 4.0": "CC-BY-ND-4.0", "Licensed under CC BY 4.0.": "CC-BY-4.0", "Licensed under CC BY 3.0": None,
+        "Released under the Zlib License": "Zlib", "Use of this source code is governed by a proprietary license": None,
+        "Use of this source code is governed by a BSD-style license": "BSD-3-Clause",
+        "/* SPDX-License-Identifier: MIT */": "MIT", "# SPDX-License-Identifier: GPL-2.0-only WITH Classpath-exception-2.0": "GPL-2.0-only WITH Classpath-exception-2.0"}
+    rows = [(f"d{i}/f.c", text) for i, text in enumerate(notices)]
+    found = {r.file.path: r.license for r in scan_licenses(spark.createDataFrame(rows, "path string, text string")).collect()}
+    assert [found[path] for path, _ in rows] == list(notices.values())
+
+
 def test_main_path_stays_in_the_jvm(spark):
     plan = scan_licenses(spark.range(3).selectExpr("'a/b' as path", "'MIT License' as text"))._jdf.queryExecution().toString()
     assert "Python" not in plan and "Arrow" not in plan
