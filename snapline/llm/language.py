@@ -20,6 +20,7 @@ from snapline.llm.words import blocks, words
 # Training reads at most this many documents of each language, chosen by a hash of their id.
 MOST_PER_LANGUAGE = 400
 STEPS = 400
+LOWEST = -50  # level of the smallest hashes, one in 2**50
 FOLDS, HELD_OUT = 4, 2
 UNKNOWN = "und"
 MOST_KEPT = 400_000
@@ -109,8 +110,16 @@ def train(texts: pa.Array, languages: list[str], steps: int = STEPS) -> Language
 
 def train_language(docs: DataFrame, most_per_language: int = MOST_PER_LANGUAGE, steps: int = STEPS) -> LanguageModel | None:
     """Learn from text and lang outside the held-out fold; None if no row has both."""
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (docs.filter(fold(FOLDS) != HELD_OUT).filter("lang is not null and text is not null").select("doc_id", "lang")
+    known = (docs.filter(fold(FOLDS) != HELD_OUT).filter("lang is not null and text is not null")
+             .select("doc_id", "lang", F.xxhash64("doc_id").alias("place")))
+    # Each level holds half of the hashes that are left, so the counts of the levels tell where the first
+    # documents of a language end.  Only those are ranked, however many the language has.
+    known = known.withColumn("level", F.greatest(F.floor(F.log2(F.col("place") / 2.0**63 + 1)), F.lit(LOWEST)))
+    before = Window.partitionBy("lang").orderBy("level").rowsBetween(Window.unboundedPreceding, -1)
+    levels = (known.groupBy("lang", "level").count().withColumn("before", F.coalesce(F.sum("count").over(before), F.lit(0)))
+              .filter(F.col("before") < most_per_language).select("lang", "level"))
+    order = Window.partitionBy("lang").orderBy("place", "doc_id")
+    chosen = (known.join(F.broadcast(levels), ["lang", "level"])
               .withColumn("n", F.row_number().over(order)).filter(F.col("n") <= most_per_language)
               .select("doc_id", "lang").distinct())
     # A few documents of each language, whatever the size of the table.
