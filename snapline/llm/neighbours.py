@@ -25,6 +25,7 @@ BLOCK_ROWS = 20_000     # rows in one forest
 QUERY_ROWS = 2_000      # queries that search it together
 QUERY_EVERY, NEAREST = 50, 5
 _SPARE = 8              # rows kept beyond the nearest until exact scores settle ties
+_TIE = 1e-12            # cosines of unit vectors that differ by less may be equal
 
 
 def _vectors(column: pa.ChunkedArray, size: int) -> np.ndarray:
@@ -98,6 +99,15 @@ class Forest:
         rows[who] = np.where(np.isinf(near[who]), -1, np.take_along_axis(new_rows, top, axis=1))
 
 
+def _cosine(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    return (a * b).sum(axis=1) / (np.sqrt((a * a).sum(axis=1)) * np.sqrt((b * b).sum(axis=1)))
+
+
+def _first(query: np.ndarray, vectors: np.ndarray, ids: np.ndarray, rows: np.ndarray, most: int) -> np.ndarray:
+    """The ``most`` nearest of these rows, those with smaller ids first where scores are equal."""
+    return rows[np.lexsort((ids[rows], -_cosine(query[None, :], vectors[rows])))[:most]]
+
+
 def _search_block(nearest: int, miss: float):
     def run(key: tuple, rows: pa.Table, queries: pa.Table) -> pa.Table:
         size = key[0].as_py()
@@ -106,13 +116,21 @@ def _search_block(nearest: int, miss: float):
         vectors, wanted = _vectors(rows["vector"], size), _vectors(queries["vector"], size)
         ids, query_ids = rows["vec_id"].to_numpy(), queries["vec_id"].to_numpy()
         most = min(nearest + 1 + _SPARE, len(rows))
-        found, _ = Forest(_unit(vectors)).search(_unit(wanted), most, miss)
+        units = _unit(vectors)
+        found, near = Forest(units).search(_unit(wanted), most, miss)
         who, at = np.nonzero(found >= 0)
         row = found[who, at]
-        a, b = wanted[who], vectors[row]
-        score = (a * b).sum(axis=1) / (np.sqrt((a * a).sum(axis=1)) * np.sqrt((b * b).sum(axis=1)))
+        if most < len(rows):
+            # Ties that reach to the last row kept may go on, so these queries look at all rows of the block.
+            tied = np.flatnonzero(near[:, nearest] <= near[:, -1] + _TIE)
+            keep = ~np.isin(who, tied)
+            more = [_first(wanted[i], vectors, ids, np.flatnonzero(units @ _unit(wanted[i:i + 1])[0] >= near[i, nearest] - _TIE), nearest + 1)
+                    for i in tied]
+            who = np.concatenate([who[keep], np.repeat(tied, [len(m) for m in more])])
+            row = np.concatenate([row[keep], *more])
         other = ids[row] != query_ids[who]
-        return pa.table({"query_id": query_ids[who][other], "vec_id": ids[row][other], "score": score[other]}, schema=_RESULT)
+        return pa.table({"query_id": query_ids[who][other], "vec_id": ids[row][other],
+                         "score": _cosine(wanted[who], vectors[row])[other]}, schema=_RESULT)
     return run
 
 
@@ -127,10 +145,13 @@ def usable(vectors: DataFrame) -> DataFrame:
             .filter(F.exists("vector", lambda x: x != 0)))
 
 
-def _direction(vector: str):
-    """The vector with its largest component scaled to one: equal for all its multiples."""
-    largest = F.array(F.array_max(F.transform(vector, F.abs)))
-    return F.transform(largest, lambda most: F.transform(vector, lambda x: x / most))[0]
+def _scaled(vector: str):
+    """The vector divided by a power of two near its largest component.
+
+    This changes no digit of a cosine, keeps squares in range and makes copies of some multiples.
+    """
+    power = F.least(F.floor(F.log2(F.array_max(F.transform(vector, F.abs)))), F.lit(1023))
+    return F.transform(F.array(F.pow(F.lit(2.0), power)), lambda scale: F.transform(vector, lambda x: x / scale))[0]
 
 
 def nearest_vectors(vectors: DataFrame, queries: DataFrame, nearest: int = NEAREST, miss: float = MISS,
@@ -145,11 +166,12 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, nearest: int = NEARE
     direction take part on neither side, so such queries have no rows.
     """
     size = F.size("vector").alias("size")
-    # Of vectors with one direction, only those with the smallest ids can be among the nearest.
+    # Of equal vectors, only those with the smallest ids can be among the nearest.
     copies = Window.partitionBy("vector").orderBy("vec_id")
-    rows = stored(usable(vectors).withColumn("vector", _direction("vector")).withColumn("copy", F.dense_rank().over(copies))
+    rows = stored(usable(vectors).withColumn("vector", _scaled("vector")).withColumn("copy", F.dense_rank().over(copies))
                   .filter(F.col("copy") <= nearest + 1).drop("copy"), "vectors")
-    asked = stored(usable(queries).groupBy("vec_id").agg(F.min("vector").alias("vector")), "queries")
+    asked = stored(usable(queries).groupBy("vec_id").agg(F.min("vector").alias("vector"))
+                   .withColumn("vector", _scaled("vector")), "queries")
     blocks, groups = max(-(-rows.count() // block_rows), 1), max(-(-asked.count() // query_rows), 1)
 
     def dealt(df: DataFrame, own: str, parts: int, other: str, others: int) -> DataFrame:

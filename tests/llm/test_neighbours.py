@@ -41,6 +41,23 @@ def test_scaled_copies_tie(spark):
     assert [r.vec_id for r in sorted(out, key=lambda r: r.rank)] == [21, 22, 23, 24, 25]
 
 
+def test_many_ties_of_different_directions_go_to_smaller_ids(spark):
+    size = 41
+    rows = [(0, [1] + [0] * 40), *((100 - i, [1] + [int(j == i) for j in range(1, size)]) for i in range(1, size))]
+    frame = table(spark, rows)
+    out = nearest_vectors(frame, frame.filter("vec_id = 0")).collect()
+    assert [r.vec_id for r in sorted(out, key=lambda r: r.rank)] == [60, 61, 62, 63, 64]
+
+
+def test_scores_are_those_of_the_original_vectors(spark):
+    vectors = np.random.default_rng(3).normal(size=(300, 16)).astype(np.float32) * 1e15
+    frame = table(spark, list(enumerate(vectors.tolist())))
+    x = vectors.astype(float)
+    norm = np.sqrt((x * x).sum(axis=1))
+    for row in nearest_vectors(frame, frame.filter("vec_id % 50 = 0")).collect():
+        assert row.score == (x[row.query_id] * x[row.vec_id]).sum() / (norm[row.query_id] * norm[row.vec_id])
+
+
 def test_empty_tables(spark):
     frame = table(spark, [(0, [1, 0])])
     assert nearest_vectors(frame.limit(0), frame).collect() == nearest_vectors(frame, frame).collect() == []
