@@ -31,30 +31,33 @@ def element_words(name: str, rest: str) -> tuple[str, ...]:
     return (name, *re.findall("[a-z]+", re.sub("([a-z])([A-Z])", r"\1 \2", marks).lower()))
 
 
-def page_blocks(page: str) -> list[tuple[str, tuple[tuple[str, ...], ...], int]]:
-    """(text, elements from the outermost in, characters inside links) of each block, in page order.
+def page_blocks(page: str) -> list[tuple[str, tuple[tuple[str, ...], ...], int, int]]:
+    """(text, elements from the outermost in, characters inside links, elements shared with the block before), in page order.
 
     Character references are decoded, white space becomes one space, and empty blocks are
     left out.  Missing end tags are implied as browsers do; a tag cut off by the end of
     the page is none.
     """
     out, stack, parts = [], [], []
-    linked = at = 0
+    linked = at = shared = 0
 
     def flush() -> None:
-        nonlocal linked
+        nonlocal linked, shared
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            out.append((text, tuple(words for _, words in stack), linked))
+            out.append((text, tuple(words for _, words in stack), linked, shared))
+            shared = len(stack)
         parts.clear()
         linked = 0
 
     def close(kind: str, stop: set[str] = frozenset()) -> None:
+        nonlocal shared
         for i in range(len(stack) - 1, -1, -1):
             if stack[i][0] == kind:
                 if any(name not in INLINE for name, _ in stack[i:]):
                     flush()
                 del stack[i:]
+                shared = min(shared, i)
                 return
             if stack[i][0] in stop:
                 return

@@ -3,8 +3,8 @@
 The network reads a page's blocks in both directions, so it judges each by the whole
 page.  A block is given by its tag path and its words, hashed to vectors, and by a few
 proportions.  It learns from pages that say by their elements what is article and what
-is not; while learning, those hints are often exchanged or taken away, so that it also
-reads pages that name things otherwise or not at all.
+is not.  Those hints are labels only: most pages are learned from with the hints taken
+away or exchanged, so that it also reads pages that name things otherwise or not at all.
 """
 
 from __future__ import annotations
@@ -27,19 +27,26 @@ MAIN = ("article", "main", "content", "post", "story", "entry")
 BESIDE = ("nav", "menu", "header", "footer", "aside", "sidebar", "notice", "cookie", "banner", "ad", "ads", "advert", "promo",
           "form", "comment", "comments", "related", "share", "subscribe", "breadcrumb", "select", "button", "dialog")
 PATH_WIDTH, WORD_WIDTH, NUMBERS = 192, 48, 6
+HIDDEN_HINTS = 0.6     # share of the disguised pages that show no hint at all
 # Training reads at most this many pages, chosen by a hash of their id.
 MOST_PAGES = 400
 STEPS, BATCH, RATE = 240, 32, 0.02
 LONGEST_TRAINED = 200  # blocks; longer pages are read whole, but not learned from
+STRETCHED = 60         # blocks that a page with repeated main blocks has at most
 ROUND = 20_000         # blocks labelled together
 
-Block = tuple[str, tuple[tuple[str, ...], ...], int]
+Block = tuple[str, tuple[tuple[str, ...], ...], int, int]
+
+
+def _path_words(path: tuple[tuple[str, ...], ...]) -> set[str]:
+    """Words of the elements around a block, without those that hold the whole page."""
+    return {w for element in path if element[0] not in ("html", "body") for w in element}
 
 
 @lru_cache(maxsize=50_000)
 def _path_vector(path: tuple[tuple[str, ...], ...]) -> np.ndarray:
     out = np.zeros(PATH_WIDTH, np.float32)
-    for word in {w for element in path for w in element}:
+    for word in _path_words(path):
         out[zlib.crc32(word.encode()) % PATH_WIDTH] = 1
     return out
 
@@ -53,8 +60,8 @@ def _features(blocks: Sequence[Block]) -> np.ndarray:
     sign = np.where(found.hashes >> np.uint64(63), 1.0, -1.0)
     bags = np.bincount(slot, sign, len(blocks) * WORD_WIDTH).reshape(-1, WORD_WIDTH)
     length = np.array([len(b[0]) for b in blocks])
-    hints = np.array([_hint(b[1]) for b in blocks])
-    numbers = [hints == 1, hints == 0, np.log1p(length) / 5, np.log1p(count) / 5, np.array([b[2] for b in blocks]) / length,
+    depth, shared = np.array([(len(b[1]), b[3]) for b in blocks]).T
+    numbers = [(depth - shared) / 3, (np.r_[0, depth[:-1]] - shared) / 3, np.log1p(length) / 5, np.log1p(count) / 5, np.array([b[2] for b in blocks]) / length,
                np.array([b[0][-1] in ".!?" for b in blocks])]
     return np.concatenate([np.stack([_path_vector(b[1]) for b in blocks]), bags / np.maximum(np.linalg.norm(bags, axis=1), 1)[:, None],
                            np.stack(numbers, axis=1)], axis=1).astype(np.float32)
@@ -63,15 +70,22 @@ def _features(blocks: Sequence[Block]) -> np.ndarray:
 @lru_cache(maxsize=50_000)
 def _hint(path: tuple[tuple[str, ...], ...]) -> float:
     """1 in an article, 0 beside it, 0.5 where the elements say neither."""
-    marks = {w for element in path for w in element}
+    marks = _path_words(path)
     return 0.0 if marks.intersection(BESIDE) else 1.0 if marks.intersection(MAIN) else 0.5
 
 
+def _recut(page: list[Block], rng: np.random.Generator) -> list[Block]:
+    """The page from some block on, its main blocks repeated, so that neither place nor number tells them."""
+    start = rng.integers(len(page) // 2 + 1) * rng.integers(2)
+    times = rng.integers(1, max(STRETCHED // len(page), 1) + 1)
+    return [b for b in page[start:] for _ in range(times if _hint(b[1]) == 1 else 1)]
+
+
 def _disguised(page: list[Block], rng: np.random.Generator) -> list[Block]:
     """The page with its hints exchanged for others of their kind, or without them."""
-    hidden = rng.random() < 0.15
-    swap = {w: "" if hidden else str(rng.choice(kind)) for kind in (MAIN, BESIDE) for w in kind}
-    return [(text, tuple(tuple(swap.get(w, w) for w in element) for element in path), linked) for text, path, linked in page]
+    hidden = rng.random() < HIDDEN_HINTS
+    swap = {w: "div" if hidden else str(rng.choice(kind)) for kind in (MAIN, BESIDE) for w in kind}
+    return [(text, tuple(tuple(swap.get(w, w) for w in element) for element in path), *numbers) for text, path, *numbers in page]
 
 
 def _padded(pages: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -88,7 +102,10 @@ def train(pages: Sequence[str], steps: int = STEPS, seed: int = 23) -> SequenceL
     model = SequenceLabeller(PATH_WIDTH + WORD_WIDTH + NUMBERS)
     known = [(p, np.array([_hint(b[1]) for b in p])) for p in map(page_blocks, pages) if 0 < len(p) <= LONGEST_TRAINED]
     known = [(p, hints) for p, hints in known if 0 in hints and 1 in hints]
-    examples = [(_features(shown), hints) for p, hints in known for shown in (p, _disguised(p, rng), _disguised(p, rng))]
+    examples = [(_features(p), hints) for p, hints in known]
+    for p, _ in known:
+        for cut in (p, _recut(p, rng), _recut(p, rng)):
+            examples.append((_features(_disguised(cut, rng)), np.array([_hint(b[1]) for b in cut])))
     memory: dict = {}
     for count in range(1, steps + 1 if examples else 1):
         chosen = [examples[i] for i in rng.integers(len(examples), size=BATCH)]

@@ -1,5 +1,7 @@
 """Main text of made-up pages."""
 
+import re
+
 import numpy as np
 import pytest
 
@@ -29,6 +31,20 @@ def test_extracts_articles_and_odd_pages(spark):
     assert extract_text(frame.limit(0)).collect() == []
 
 
+def test_reads_pages_that_name_nothing(spark):
+    def neutral(html):
+        return re.sub(" (class|id)='[^']*'", "", re.sub("(</?)(nav|article|footer)", r"\1div", html))
+
+    def wrapped(html):
+        return html.replace("<body>", "<body class='page has-sidebar'>")
+
+    rows = [(i, page(i)[0]) for i in range(80)] + [(i, neutral(page(i)[0])) for i in range(100, 150)] + [
+        (i, wrapped(page(i)[0])) for i in range(200, 250)]
+    texts = {r.page.page_id: r.text for r in extract_text(spark.createDataFrame(rows, "page_id long, html string"), steps=160).collect()}
+    assert np.mean([texts[i] == page(i)[1] for i in range(200, 250)]) >= 0.95
+    assert np.mean([texts[i] == page(i)[1] for i in range(100, 150)]) >= 0.9
+
+
 @pytest.mark.parametrize("html, texts", [
     ("<p>a<br>b &lt;i&gt; <!-- <p>no --> c<p>d", ["a b <i> c", "d"]),
     ("<ul><li>one<li>two<ul><li>three</ul></ul>four", ["one", "two", "three", "four"]),
