@@ -34,6 +34,34 @@ def test_every_pair_is_found(spark, threshold):
     assert {(r.id, r.duplicate_id): (r.repository_url, r.similarity) for r in got.collect()} == all_pairs(rows, threshold)
 
 
+def rows_of_joins(df):
+    """Rows that each join gave when ``df`` was collected."""
+    todo, rows = [df._jdf.queryExecution().executedPlan()], []
+    while todo:
+        node = todo.pop()
+        kind = node.getClass().getSimpleName()
+        if "Join" in kind:
+            rows.append(node.metrics().apply("numOutputRows").value())
+        if kind == "AdaptiveSparkPlanExec":
+            todo.append(node.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            todo.append(node.plan())
+        else:
+            todo += [node.children().apply(i) for i in range(node.children().size())]
+    return rows
+
+
+def test_unlike_issues_are_ruled_out_within_the_join(spark):
+    """Made-up issues of one repository and a small vocabulary: most pairs share a word, hardly any is alike."""
+    rnd = random.Random(3)
+    rows = [("r", i, None, " ".join(rnd.sample([f"w{k}" for k in range(300)], 30))) for i in range(400)]
+    rows += [("r", 1000 + i, "Again", rows[i][3]) for i in range(10)]
+    got = duplicates.find_duplicate_issues(spark.createDataFrame(rows, SCHEMA))
+    assert {(r.id, r.duplicate_id) for r in got.collect()} == set(all_pairs(rows, 0.5)) >= {(i, 1000 + i) for i in range(10)}
+    joins = rows_of_joins(got)
+    assert joins and max(joins) < 10 * len(rows)
+
+
 def test_without_issues(spark):
     assert duplicates.find_duplicate_issues(spark.createDataFrame([], SCHEMA)).collect() == []
 
